@@ -39,7 +39,7 @@ def merge_readings(deliveries: DataFrame) -> DataFrame:
     ``created_at`` is the earliest seen; ``n_deliveries`` sums an existing
     count or counts raw rows as one each.
     """
-    n = F.col("n_deliveries") if "n_deliveries" in deliveries.columns else F.lit(1)
+    n = F.coalesce(F.col("n_deliveries"), F.lit(1)) if "n_deliveries" in deliveries.columns else F.lit(1)
     order = F.struct(
         changed_at().alias("c"), F.col("created_at").alias("k"), F.col("value").alias("v")
     )
@@ -62,7 +62,7 @@ def merge_readings(deliveries: DataFrame) -> DataFrame:
 
 def merge_forecasts(writes: DataFrame) -> DataFrame:
     """One row per forecast key, taken whole from the latest write (then greater ``yhat``)."""
-    n = F.col("n_writes") if "n_writes" in writes.columns else F.lit(1)
+    n = F.coalesce(F.col("n_writes"), F.lit(1)) if "n_writes" in writes.columns else F.lit(1)
     order = F.struct(
         F.col("generated_at").alias("g"), F.col("yhat").alias("y"), F.col("confidence").alias("c")
     )

@@ -43,3 +43,68 @@ def append(df: DataFrame, path: str, ts_col: str = "ts") -> None:
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(PARTITION_COLUMN)
+
+
+class TableStore:
+    """Job tables of one deployment: read from the store when present, else from a source folder.
+
+    ``source`` is a folder of ``<name>.parquet`` inputs (read-only is fine);
+    ``store`` is the writable folder where merged tables live, partitioned
+    by month of their time column. Merges rewrite only touched months.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, store: str):
+        self.spark = spark
+        self.source = source.rstrip("/")
+        self.store = store.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.store}/{name}.parquet"
+
+    def has(self, name: str) -> bool:
+        from gridcast.sources.tables import table_exists
+
+        return table_exists(self.spark, self.store, name)
+
+    def read(self, name: str) -> DataFrame:
+        from gridcast.sources.tables import read_table
+
+        if self.has(name):
+            return read_partitioned(self.spark, self.path(name))
+        return read_table(self.spark, self.source, name)
+
+    def in_source(self, name: str) -> bool:
+        from gridcast.sources.tables import table_exists
+
+        return table_exists(self.spark, self.source, name)
+
+    def staging(self, name: str) -> str:
+        import uuid
+
+        return f"{self.store}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+
+    def merge(self, name: str, new_rows: DataFrame, merge_fn, ts_col: str = "ts") -> DataFrame:
+        """Merge ``new_rows`` into table ``name`` with ``merge_fn(existing, new) -> merged``.
+
+        Only months that ``new_rows`` touch are read back and rewritten once
+        the table is in the store; the first write materialises the whole table.
+        """
+        new_rows = stage(new_rows, self.staging(f"{name}-input"))
+        if self.has(name):
+            existing = self.spark.read.parquet(self.path(name))
+            months = with_month(new_rows, ts_col).select(PARTITION_COLUMN).distinct()
+            touched = existing.join(months, PARTITION_COLUMN, "left_semi").drop(PARTITION_COLUMN)
+        elif self.in_source(name):
+            touched = self.read(name)
+        else:
+            touched = new_rows.limit(0)
+        merged = merge_fn(touched, new_rows)
+        merged = stage(merged, self.staging(name))
+        overwrite_partitions(self.spark, merged, self.path(name), ts_col)
+        return merged
+
+    def append(self, name: str, rows: DataFrame, ts_col: str = "ts") -> None:
+        if not self.has(name):
+            base = self.read(name)
+            overwrite_partitions(self.spark, stage(base, self.staging(f"{name}-base")), self.path(name), ts_col)
+        append(rows, self.path(name), ts_col)
