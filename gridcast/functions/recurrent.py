@@ -63,11 +63,12 @@ def init_params(hidden: int, seed: int = 42, inputs: int = 1) -> dict[str, np.nd
     }
 
 
-def forward(params: dict[str, np.ndarray], z: np.ndarray, keep: bool = False, masks=None):
+def forward(params: dict[str, np.ndarray], z: np.ndarray, keep: bool = False, masks=None, hidden: bool = False):
     """Scaled forecast for each window of ``z`` (shape ``[B, L]``), oldest step first.
 
     With ``keep`` the gate activations are returned for backpropagation.
     ``masks`` holds dropout masks ``(between_layers [B, H], before_head [B, H])``.
+    With ``hidden`` the last output of the second layer (the head's input) is returned.
     """
     z = np.asarray(z, dtype=np.float64)
     batch, steps = z.shape
@@ -100,6 +101,8 @@ def forward(params: dict[str, np.ndarray], z: np.ndarray, keep: bool = False, ma
         h1 = o1 * tc1
         if keep:
             tape.append((x, h0_prev, c0_prev, i0, f0, u0, o0, tc0, inp1, h1_prev, c1_prev, i1, f1, u1, o1, tc1))
+    if hidden:
+        return h1
     top = h1 if masks is None else h1 * masks[1]
     out = (top @ params["fc.weight"].T + params["fc.bias"])[:, 0]
     if keep:
