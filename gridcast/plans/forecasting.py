@@ -49,14 +49,14 @@ def lstm_score(spark: SparkSession, folder: str, length: int = SEQ_LEN) -> DataF
     return scored.select("series_id", "ts", "model_version", "yhat")
 
 
-def next_forecasts(
-    spark: SparkSession, folder: str, model_version: str = "v1", as_of: str = AS_OF, length: int = SEQ_LEN
+def newest_window_forecasts(
+    spark: SparkSession, cur: DataFrame, scalers: DataFrame, params, length: int = SEQ_LEN
 ) -> DataFrame:
-    """One next-hour forecast per series from its newest ``length`` current readings at ``as_of``."""
-    pin_utc(spark)
-    cur = current_readings(read_table(spark, folder, "readings")).where(
-        F.col("ts") <= F.lit(as_of).cast("timestamp")
-    )
+    """Forecast after the newest ``length`` current rows of each series: ``(series_id, ts, model_version, yhat)``.
+
+    ``ts`` is the newest row's hour plus one. Series with fewer rows, or
+    with NULL or NaN among those rows, get no forecast.
+    """
     newest = series.latest_readings(cur, length)
     win = (
         newest.groupBy("series_id")
@@ -69,10 +69,22 @@ def next_forecasts(
         .select("series_id", "last_ts", F.transform("rows", lambda r: r["value"]).alias("features"))
         .where(F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x)))
     )
-    params = _params(spark, folder, [model_version])
-    scored = _scored(spark, cur, read_table(spark, folder, "scalers"), win, params)
+    scored = _scored(spark, cur, scalers, win, params)
     target = F.col("last_ts") + F.make_dt_interval(F.lit(0), F.lit(1))
-    return merges.forecast_rows(scored.select("series_id", target.alias("ts"), "yhat"), model_version, as_of)
+    return scored.select("series_id", target.alias("ts"), "model_version", "yhat")
+
+
+def next_forecasts(
+    spark: SparkSession, folder: str, model_version: str = "v1", as_of: str = AS_OF, length: int = SEQ_LEN
+) -> DataFrame:
+    """One next-hour forecast per series from its newest ``length`` current readings at ``as_of``."""
+    pin_utc(spark)
+    cur = current_readings(read_table(spark, folder, "readings")).where(
+        F.col("ts") <= F.lit(as_of).cast("timestamp")
+    )
+    params = _params(spark, folder, [model_version])
+    fc = newest_window_forecasts(spark, cur, read_table(spark, folder, "scalers"), params, length)
+    return merges.forecast_rows(fc.select("series_id", "ts", "yhat"), model_version, as_of)
 
 
 def forecast_next(

@@ -108,3 +108,61 @@ class TableStore:
             base = self.read(name)
             overwrite_partitions(self.spark, stage(base, self.staging(f"{name}-base")), self.path(name), ts_col)
         append(rows, self.path(name), ts_col)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
+class EpochStore(TableStore):
+    """A table store whose writes are applied exactly once per stream epoch.
+
+    For epoch ``e`` the merged rows are staged at a path named by the table
+    and ``e``; a commit marker is written after the partitions are replaced.
+    A replayed epoch with a marker does nothing; one without a marker but
+    with a complete staged copy re-applies that copy instead of merging again.
+    """
+
+    def _marker(self, name: str, epoch: int) -> str:
+        return f"{self.store}/_commits/{name}-{epoch}"
+
+    def _staged(self, name: str, epoch: int) -> str:
+        return f"{self.store}/_staging/{name}-epoch-{epoch}"
+
+    def committed(self, name: str, epoch: int) -> bool:
+        return _exists(self.spark, self._marker(name, epoch))
+
+    def apply(self, name: str, epoch: int, compute, ts_col: str = "ts", whole: bool = False) -> None:
+        """Run ``compute() -> DataFrame`` once for ``epoch`` and write its rows.
+
+        ``whole`` replaces the table; otherwise only the months present in the
+        rows are replaced.
+        """
+        if self.committed(name, epoch):
+            return
+        staged = self._staged(name, epoch)
+        if _exists(self.spark, staged + "/_SUCCESS"):
+            rows = self.spark.read.parquet(staged)
+        else:
+            rows = stage(compute(), staged)
+        if whole:
+            rows.write.mode("overwrite").parquet(self.path(name))
+        else:
+            overwrite_partitions(self.spark, rows, self.path(name), ts_col)
+        _touch(self.spark, self._marker(name, epoch))
+
+    def touched_rows(self, name: str, keys: DataFrame, ts_col: str = "ts") -> DataFrame | None:
+        """Rows of table ``name`` in the months that ``keys`` (with a ``ts_col``) touch, or None if absent."""
+        if not self.has(name):
+            return None
+        existing = self.spark.read.parquet(self.path(name))
+        months = with_month(keys, ts_col).select(PARTITION_COLUMN).distinct()
+        return existing.join(months, PARTITION_COLUMN, "left_semi").drop(PARTITION_COLUMN)
