@@ -294,6 +294,24 @@ def pooled_validation_loss(err: DataFrame, batch: int = BATCH) -> DataFrame:
     )
 
 
+def champion(losses: DataFrame, incumbent: str, candidate: str) -> DataFrame:
+    """One row comparing two versions' losses; the candidate wins only with a strictly lower loss."""
+    pivot = losses.agg(
+        F.max(F.when(F.col("model_version") == incumbent, F.col("loss"))).alias("incumbent_loss"),
+        F.max(F.when(F.col("model_version") == candidate, F.col("loss"))).alias("candidate_loss"),
+    )
+    inc, cand = F.col("incumbent_loss"), F.col("candidate_loss")
+    winner = F.when(inc.isNull() | (cand < inc), F.lit(candidate)).otherwise(F.lit(incumbent))
+    return pivot.select(
+        F.lit(incumbent).alias("incumbent"),
+        F.lit(candidate).alias("candidate"),
+        "incumbent_loss",
+        "candidate_loss",
+        winner.alias("winner"),
+        F.when(inc != 0, 100.0 * (inc - cand) / inc).alias("improvement_pct"),
+    )
+
+
 def select_champion(
     spark: SparkSession,
     folder: str,
@@ -308,23 +326,7 @@ def select_champion(
         raise ValueError(f"candidate {candidate!r} has no stored weights")
     versions = [v for v in (incumbent, candidate) if v in stored]
     losses = pooled_validation_loss(scaled_validation_errors(spark, folder, versions))
-    pivot = losses.agg(
-        F.max(F.when(F.col("model_version") == incumbent, F.col("loss"))).alias("incumbent_loss"),
-        F.max(F.when(F.col("model_version") == candidate, F.col("loss"))).alias("candidate_loss"),
-    )
-    inc, cand = F.col("incumbent_loss"), F.col("candidate_loss")
-    winner = F.when(inc.isNull() | (cand < inc), F.lit(candidate)).otherwise(F.lit(incumbent))
-    result = stage(
-        pivot.select(
-            F.lit(incumbent).alias("incumbent"),
-            F.lit(candidate).alias("candidate"),
-            "incumbent_loss",
-            "candidate_loss",
-            winner.alias("winner"),
-            (100.0 * (inc - cand) / inc).alias("improvement_pct"),
-        ),
-        ts.staging("champion"),
-    )
+    result = stage(champion(losses, incumbent, candidate), ts.staging("champion"))
     chosen = result.first()["winner"]
     loser = incumbent if chosen == candidate else candidate
     updated = stage(models.set_active(ts.read("models"), chosen, loser), ts.staging("models"))
