@@ -64,7 +64,7 @@ def test_null_and_nan_windows_skipped(spark):
     vals[27] = float("nan")
     cur = current_readings(readings(spark, series_rows("q", vals)))
     gate = windows.window_quality_gate(cur).first()
-    # windows at positions 24..29: 24..29 contain index 5 for 24..29? index 5 is in windows ending 6..29 -> 24..29
+    # the NULL at position 5 lies in every window ending at positions 24..29
     assert gate["n_windows"] == 6 and gate["n_made"] == 0 and gate["n_skipped"] == 6
     w = windows.with_windows(cur).where("position = 24").first()
     assert w["features"][5] is None
