@@ -211,3 +211,59 @@ def train_minibatches(params, z, y, lr, epochs, batch=32, dropout=0.2, seed=42,
             grads = backward(params, cache, 2.0 * err / len(idx), masks=masks)
             opt.step(params, grads)
     return params, opt, (float(np.mean(losses)) if losses else float("nan"))
+
+
+def _prepared(params: dict[str, np.ndarray]):
+    """Weights laid out for inference: transposed, biases summed, sigmoid gates pre-scaled by 1/2.
+
+    ``sigmoid(x) = (tanh(x / 2) + 1) / 2``, so halving the input, forget and
+    output gate rows lets one ``tanh`` over all four gates serve every gate.
+    """
+    hid = hidden_size(params)
+    scale = np.full(4 * hid, 0.5)
+    scale[2 * hid : 3 * hid] = 1.0
+    w_in0 = params["lstm.weight_ih_l0"][:, 0] * scale
+    w_hh0 = (params["lstm.weight_hh_l0"] * scale[:, None]).T.copy()
+    b0 = (params["lstm.bias_ih_l0"] + params["lstm.bias_hh_l0"]) * scale
+    w_ih1 = (params["lstm.weight_ih_l1"] * scale[:, None]).T.copy()
+    w_hh1 = (params["lstm.weight_hh_l1"] * scale[:, None]).T.copy()
+    b1 = (params["lstm.bias_ih_l1"] + params["lstm.bias_hh_l1"]) * scale
+    return hid, w_in0, w_hh0, b0, w_ih1, w_hh1, b1
+
+
+def _step(g, c, h, hid, tmp):
+    """One cell update in place; ``g`` holds pre-scaled gate inputs and becomes their tanh."""
+    np.tanh(g, out=g)
+    i, f, u, o = g[:, :hid], g[:, hid : 2 * hid], g[:, 2 * hid : 3 * hid], g[:, 3 * hid :]
+    # c = sigmoid(f) c + sigmoid(i) u with sigmoid = (t + 1) / 2
+    f += 1.0
+    c *= f
+    i += 1.0
+    np.multiply(i, u, out=tmp)
+    c += tmp
+    c *= 0.5
+    np.tanh(c, out=h)
+    o += 1.0
+    h *= o
+    h *= 0.5
+
+
+def predict(params: dict[str, np.ndarray], z: np.ndarray) -> np.ndarray:
+    """Inference-only forward pass: the same result as :func:`forward`, with no per-step allocation."""
+    z = np.asarray(z, dtype=np.float64)
+    batch, steps = z.shape
+    hid, w_in0, w_hh0, b0, w_ih1, w_hh1, b1 = _prepared(params)
+    h0, c0, h1, c1, tmp = (np.zeros((batch, hid)) for _ in range(5))
+    g = np.empty((batch, 4 * hid))
+    g2 = np.empty((batch, 4 * hid))
+    for t in range(steps):
+        np.matmul(h0, w_hh0, out=g)
+        g += b0
+        g += z[:, t : t + 1] * w_in0
+        _step(g, c0, h0, hid, tmp)
+        np.matmul(h0, w_ih1, out=g)
+        np.matmul(h1, w_hh1, out=g2)
+        g += g2
+        g += b1
+        _step(g, c1, h1, hid, tmp)
+    return (h1 @ params["fc.weight"].T + params["fc.bias"])[:, 0]

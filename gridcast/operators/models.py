@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.functions.recurrent import TENSOR_NAMES, forward
+from gridcast.functions.recurrent import TENSOR_NAMES, predict
 
 # Largest total number of values that may be broadcast for scoring (about 400 MB as doubles).
 MAX_BROADCAST_VALUES = 50_000_000
@@ -115,7 +115,7 @@ def score_windows(
             if v not in nets:
                 continue
             idx = np.nonzero(ver == v)[0]
-            pred = forward(nets[v], z[idx])
+            pred = predict(nets[v], z[idx])
             out[idx] = pred * d[idx] + lo_v[idx] if unscale else pred
         return pd.Series(out)
 

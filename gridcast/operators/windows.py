@@ -24,6 +24,17 @@ def _w() -> Window:
     return Window.partitionBy("series_id").orderBy("ts")
 
 
+def by_series(df: DataFrame) -> DataFrame:
+    """Hash-partition by series into ``spark.sql.shuffle.partitions`` parts.
+
+    This is the exchange the series window needs anyway; giving it an explicit
+    count keeps adaptive execution from merging the (small in bytes, heavy in
+    CPU) window and scoring stage into a few tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "series_id")
+
+
 def with_windows(current: DataFrame, length: int = SEQ_LEN) -> DataFrame:
     """Add ``position``, raw ``features`` (the previous ``length`` values), ``complete`` and ``contiguous``.
 
@@ -34,7 +45,7 @@ def with_windows(current: DataFrame, length: int = SEQ_LEN) -> DataFrame:
     lags = [F.lag("value", k).over(w) for k in range(length, 0, -1)]
     n_present = F.sum(is_present("value").cast("int")).over(w.rowsBetween(-length, -1))
     first_ts = F.lag("ts", length).over(w)
-    return current.select(
+    return by_series(current).select(
         "series_id",
         "ts",
         "value",

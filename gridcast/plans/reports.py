@@ -184,8 +184,14 @@ FROM l GROUP BY series_id
 """
 
 
-def reading_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Data-quality counts of raw deliveries per series."""
+def reading_quality(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Data-quality counts of raw deliveries per series; current rows with NULL or NaN go to a quarantine table."""
+    from gridcast.session import new_work_dir
+
+    target = (store or new_work_dir(spark, "reading_quality")).rstrip("/")
+    series.missing_value_rows(current_of(spark, folder)).write.mode("overwrite").parquet(
+        f"{target}/readings_quarantine.parquet"
+    )
     return series.reading_quality(readings_of(spark, folder))
 
 

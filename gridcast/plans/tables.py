@@ -475,10 +475,21 @@ def unscale(spark: SparkSession, folder: str, model_version: str = "v1") -> Data
 # --- adapters ----------------------------------------------------------------
 
 
-def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw events rolled up to hourly readings per event type."""
-    pin_utc(spark)
-    return quality.hourly_rollup(read_table(spark, folder, "events"))
+def hourly_rollup(spark: SparkSession, folder: str, as_of: str = AS_OF, store: str | None = None) -> DataFrame:
+    """Raw events rolled up to hourly readings per event type, appended to readings at ``as_of``."""
+    ts = open_store(spark, folder, store, "hourly_rollup")
+    rows = _stage(ts, "rollup", quality.hourly_rollup(read_table(spark, folder, "events")))
+    ts.append(
+        "readings",
+        rows.select(
+            "series_id",
+            "ts",
+            "value",
+            F.lit(as_of).cast(T.TimestampNTZType()).alias("created_at"),
+            F.lit(as_of).cast(T.TimestampNTZType()).alias("updated_at"),
+        ),
+    )
+    return rows
 
 
 HOURLY_ROLLUP_SQL = """
@@ -486,18 +497,3 @@ SELECT event_type AS series_id, date_trunc('hour', ts)::TIMESTAMPTZ AS ts,
        sum(CAST(value AS DECIMAL(18, 6)))::DOUBLE AS value, count(*)::BIGINT AS n_events
 FROM events GROUP BY 1, 2
 """
-
-
-def append_hourly_rollup(spark: SparkSession, folder: str, as_of: str = AS_OF, store: str | None = None) -> DataFrame:
-    """Append the hourly event rollup to readings with ``created_at = as_of``; returns the rows appended."""
-    ts = open_store(spark, folder, store, "hourly_rollup")
-    rows = hourly_rollup(spark, folder).select(
-        "series_id",
-        "ts",
-        "value",
-        F.lit(as_of).cast(T.TimestampNTZType()).alias("created_at"),
-        F.lit(as_of).cast(T.TimestampNTZType()).alias("updated_at"),
-    )
-    rows = _stage(ts, "rollup", rows)
-    ts.append("readings", rows)
-    return rows

@@ -93,3 +93,9 @@ def test_training_beats_last_value_on_a_daily_wave():
     pdf = pd.DataFrame({"series_id": "wave", "ts": np.arange(n), "split": split, "z": list(z), "y": y, "d": 1.0})
     out = train_one_series(pdf, hidden=8, epochs=3).iloc[0]
     assert np.isfinite(out["test_mae"]) and out["test_mae"] < out["last_value_mae"]
+
+
+def test_inference_path_equals_forward():
+    p = recurrent.init_params(7, seed=11)
+    z = np.random.default_rng(2).normal(size=(50, 24))
+    assert np.allclose(recurrent.predict(p, z), recurrent.forward(p, z), rtol=1e-12, atol=1e-14)
