@@ -3,8 +3,8 @@
 A scaler is a row ``(series_id, lo, hi)``. ``d = hi - lo``, or 1 when the
 range is zero, so a constant series scales to 0 rather than dividing by
 zero. Values are never clipped: a stale scaler gives values outside 0..1.
-Scaler tables have one row per series (and version), so joins to them are
-left to adaptive execution, which broadcasts them when they are small.
+Scaler tables have one row per series (and version); the scoring jobs join
+them through :func:`join_scalers`, which broadcasts only after counting.
 """
 
 from __future__ import annotations
@@ -15,6 +15,25 @@ from pyspark.sql import functions as F
 from gridcast.functions.current import is_present
 
 
+# Largest scaler table (rows) that is broadcast to the tasks scoring windows.
+MAX_BROADCAST_SCALERS = 2_000_000
+
+
+def join_scalers(rows: DataFrame, scalers: DataFrame, on="series_id") -> DataFrame:
+    """Join rows to their scalers, broadcasting the scaler table only when its size is checked small.
+
+    The scaler table has one row per series (and version). It is
+    checkpointed to the shared checkpoint folder, counted, and broadcast when
+    under ``MAX_BROADCAST_SCALERS`` rows, so the large side keeps its
+    partitioning and no task waits on a shuffle of windows; beyond that the
+    join is a plain shuffle join.
+    """
+    fixed = scalers.checkpoint(eager=True)
+    if fixed.count() <= MAX_BROADCAST_SCALERS:
+        return rows.join(F.broadcast(fixed), on)
+    return rows.join(fixed, on)
+
+
 def scale_range(lo: Column | str = "lo", hi: Column | str = "hi") -> Column:
     lo = F.col(lo) if isinstance(lo, str) else lo
     hi = F.col(hi) if isinstance(hi, str) else hi

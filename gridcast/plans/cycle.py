@@ -48,7 +48,7 @@ def forecast_cycle(
     if only_missing:
         w = w.join(stored_targets(ts.read("forecasts"), model_version), ["series_id", "ts"], "left_anti")
     sc = scaling.scalers_for_versions(cur, scalers, [model_version])
-    scored = models.score_windows(spark, w.join(sc, "series_id"), params)
+    scored = models.score_windows(spark, scaling.join_scalers(w, sc), params)
     backfill = stage(merges.forecast_rows(scored.select("series_id", "ts", "yhat"), model_version, as_of), ts.staging("backfill"))
     ts.merge("forecasts", backfill, lambda old, new: merges.merge_forecasts(old.unionByName(new, allowMissingColumns=True)))
     counts.append(("backfill_forecasts", backfill.count()))

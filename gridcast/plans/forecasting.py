@@ -35,7 +35,7 @@ def _params(spark: SparkSession, folder: str, versions: list[str] | None = None)
 def _scored(spark, cur, scalers, rows: DataFrame, params, unscale: bool = True) -> DataFrame:
     """Join window rows to per-version scalers and add ``yhat``."""
     sc = scaling.scalers_for_versions(cur, scalers, sorted(params))
-    joined = rows.join(sc, "series_id")
+    joined = scaling.join_scalers(rows, sc)
     return models.score_windows(spark, joined, params, unscale)
 
 
@@ -219,7 +219,7 @@ def _examples_with_scaler(spark, folder, versions, split: str):
     ex = windows.examples(cur).where(F.col("split") == split)
     params = _params(spark, folder, versions)
     sc = scaling.scalers_for_versions(cur, read_table(spark, folder, "scalers"), sorted(params))
-    return cur, ex.join(sc, "series_id"), params
+    return cur, scaling.join_scalers(ex, sc), params
 
 
 def predict_holdout(spark: SparkSession, folder: str, model_version: str = "v1") -> DataFrame:

@@ -42,6 +42,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/gridcast/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _package_root() -> str:
+    import os
+
+    import gridcast
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(gridcast.__file__)))
+    current = os.environ.get("PYTHONPATH", "")
+    return root if not current else f"{root}{os.pathsep}{current}"
+
+
 def local_session(
     app: str = "gridcast",
     cores: str = "*",
@@ -60,6 +70,10 @@ def local_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.executorEnv.PYTHONPATH", _package_root())
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.MKL_NUM_THREADS", "1")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
