@@ -321,3 +321,38 @@ SELECT series_id, model_version, ts, horizon, yhat, generated_at FROM (
     ORDER BY generated_at DESC NULLS LAST, ts DESC, horizon ASC NULLS LAST, yhat DESC NULLS LAST) AS rn
   FROM forecasts) WHERE rn = 1
 """
+
+
+def forecast_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed one-hour error per series and version: does a model run high or low?
+
+    ``mean_error`` is ``mean(y - yhat)`` (positive when forecasts run low),
+    ``bias_pct`` is ``100 * sum(y - yhat) / sum(|y|)`` (NULL when the actuals
+    sum to zero), and ``share_over`` the fraction of hours forecast above the actual.
+    """
+    errors = _errors(spark, folder)
+    e = F.col("y") - F.col("yhat")
+    agg = errors.groupBy("series_id", "model_version").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_points"),
+        F.avg(e).alias("mean_error"),
+        F.sum(e).alias("sum_error"),
+        F.sum(F.abs("y")).alias("sum_abs_y"),
+        F.avg((F.col("yhat") > F.col("y")).cast("double")).alias("share_over"),
+    )
+    return agg.select(
+        "series_id",
+        "model_version",
+        "n_points",
+        "mean_error",
+        F.when(F.col("sum_abs_y") != 0, 100.0 * F.col("sum_error") / F.col("sum_abs_y")).alias("bias_pct"),
+        "share_over",
+    )
+
+
+FORECAST_BIAS_SQL = f"""
+WITH p AS ({PAIRS_SQL})
+SELECT series_id, model_version, count(*)::BIGINT AS n_points, avg(y - yhat) AS mean_error,
+       CASE WHEN sum(abs(y)) <> 0 THEN 100.0 * sum(y - yhat) / sum(abs(y)) END AS bias_pct,
+       avg(CASE WHEN yhat > y THEN 1.0 ELSE 0.0 END) AS share_over
+FROM p WHERE horizon = 1 GROUP BY 1, 2
+"""

@@ -41,6 +41,7 @@ CASES = [
     (accuracy.pending_backlog, accuracy.PENDING_BACKLOG_SQL),
     (accuracy.forecast_coverage, accuracy.FORECAST_COVERAGE_SQL),
     (accuracy.latest_forecast, accuracy.LATEST_FORECAST_SQL),
+    (accuracy.forecast_bias, accuracy.FORECAST_BIAS_SQL),
 ]
 
 
