@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.current import is_present
+from gridcast.operators import ordered
 
 APE_FLOOR = 1e-6
 LOCAL_ZONE = "Europe/Istanbul"
@@ -104,19 +105,22 @@ def r2_by_version(pairs_df: DataFrame) -> DataFrame:
 
 def rolling_errors(errors: DataFrame, hours: int = 24) -> DataFrame:
     """Trailing ``hours``-hour MAE and MAPE at every scored hour (a time range, so gaps shorten it)."""
+    reach = (hours - 1) * 3600
+    tagged = ordered.with_time_halo(errors, ["series_id", "model_version"], reach)
     w = (
-        Window.partitionBy("series_id", "model_version")
+        Window.partitionBy("series_id", "model_version", ordered.PART)
         .orderBy(F.unix_seconds("ts"))
-        .rangeBetween(-(hours - 1) * 3600, 0)
+        .rangeBetween(-reach, 0)
     )
-    return errors.select(
+    return tagged.select(
         "series_id",
         "model_version",
         "ts",
+        "own",
         F.count(F.lit(1)).over(w).cast("int").alias("n_in_window"),
         F.avg("ae").over(w).alias("rolling_mae"),
         (100.0 * F.avg("ape").over(w)).alias("rolling_mape_pct"),
-    )
+    ).where("own").drop("own")
 
 
 def version_leaderboard(errors: DataFrame) -> DataFrame:
@@ -161,9 +165,10 @@ def error_by_horizon(errors: DataFrame) -> DataFrame:
 
 def skill_vs_baseline(current_forecasts_h1: DataFrame, current: DataFrame) -> DataFrame:
     """Model MAE against last-value MAE on the same target hours: ``1 - mae_model / mae_last``."""
-    w = Window.partitionBy("series_id").orderBy("ts")
-    prev = current.select(
-        "series_id", "ts", F.col("value").alias("y"), F.lag("value", 1).over(w).alias("prev")
+    from gridcast.operators.windows import with_windows
+
+    prev = with_windows(current, 1).select(
+        "series_id", "ts", F.col("value").alias("y"), F.element_at("features", 1).alias("prev")
     )
     joined = current_forecasts_h1.join(prev, ["series_id", "ts"], "inner").where(
         is_present("y") & is_present("yhat") & is_present("prev")

@@ -2,9 +2,10 @@
 
 All functions take DataFrames and return DataFrames. Aggregates are grouped
 by ``series_id`` (partial aggregation runs before the shuffle, so a hot
-series is combined where it is read). Operators that need time order use a
-window partitioned by ``series_id`` over *current* readings, which hold at
-most one row per hour of a series' span.
+series is combined where it is read). Operators that need time order use
+the chunked positions of :mod:`gridcast.operators.ordered`, so no task
+holds a whole series; top-k per series uses a group limit that is also
+applied before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.current import changed_at, current_readings, is_present
+from gridcast.operators import ordered
 
 LOCAL_ZONE = "Europe/Istanbul"
 HOUR_S = 3600
@@ -58,12 +60,7 @@ def describe_series(current: DataFrame) -> DataFrame:
 
 def order_series(current: DataFrame) -> DataFrame:
     """Zero-based position of each current reading in its series' time order."""
-    return current.select(
-        "series_id",
-        "ts",
-        "value",
-        (F.row_number().over(series_window()) - 1).cast("bigint").alias("position"),
-    )
+    return ordered.with_positions(current).select("series_id", "ts", "value", "position")
 
 
 def latest_readings(current: DataFrame, length: int = 24) -> DataFrame:
@@ -129,12 +126,13 @@ def min_history_gate(readings: DataFrame, length: int = 24) -> DataFrame:
 def gap_report(readings: DataFrame, length: int = 24) -> DataFrame:
     """Missing hours per series: count, runs, longest run, and gap-free windows of ``length`` + 1 rows."""
     present = readings.select("series_id", "ts").distinct()
-    w = series_window()
+    chunks = ordered.with_chunks(ordered.with_positions(present), length)
+    w = ordered.chunk_window()
     step = (epoch_s("ts") - epoch_s(F.lag("ts", 1).over(w))) / HOUR_S - 1
     span = (epoch_s("ts") - epoch_s(F.lag("ts", length).over(w))) == length * HOUR_S
-    flagged = present.select(
-        "series_id", "ts", step.alias("missing_before"), span.alias("contiguous")
-    )
+    flagged = chunks.select(
+        "series_id", "ts", "own", step.alias("missing_before"), span.alias("contiguous")
+    ).where("own")
     return flagged.groupBy("series_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_present"),
         ((epoch_s(F.max("ts")) - epoch_s(F.min("ts"))) / HOUR_S + 1).cast("bigint").alias("span_hours"),

@@ -2,17 +2,18 @@
 
 A window is the ``length`` rows before a row, oldest first: rows, not hours,
 so a gap in the series does not shorten it (``contiguous`` says whether the
-rows are consecutive hours). One window operator over
-``partitionBy(series_id).orderBy(ts)`` computes every lag at once; the
-partition of a series holds at most one row per hour of its span.
+rows are consecutive hours). One window operator computes every lag at
+once, over chunks of a series with a halo of preceding rows, so a very long
+series is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.current import is_present
+from gridcast.operators import ordered
 from gridcast.operators.scaling import scale_range
 
 SEQ_LEN = 24
@@ -20,42 +21,33 @@ TRAIN_RATIO = 0.7
 VAL_RATIO = 0.15
 
 
-def _w() -> Window:
-    return Window.partitionBy("series_id").orderBy("ts")
-
-
-def by_series(df: DataFrame) -> DataFrame:
-    """Hash-partition by series into ``spark.sql.shuffle.partitions`` parts.
-
-    This is the exchange the series window needs anyway; giving it an explicit
-    count keeps adaptive execution from merging the (small in bytes, heavy in
-    CPU) window and scoring stage into a few tasks.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "series_id")
-
-
 def with_windows(current: DataFrame, length: int = SEQ_LEN) -> DataFrame:
     """Add ``position``, raw ``features`` (the previous ``length`` values), ``complete`` and ``contiguous``.
 
     Keeps every row; rows at ``position < length`` have an incomplete
     features array and ``complete`` false. NULL and NaN stay as elements.
+    Series are cut into chunks with a halo of ``length`` rows (see
+    :mod:`gridcast.operators.ordered`), so no task holds a whole series;
+    ``part`` names the chunk of each row.
     """
-    w = _w()
+    chunks = ordered.with_chunks(ordered.with_positions(current), length)
+    w = ordered.chunk_window()
     lags = [F.lag("value", k).over(w) for k in range(length, 0, -1)]
     n_present = F.sum(is_present("value").cast("int")).over(w.rowsBetween(-length, -1))
     first_ts = F.lag("ts", length).over(w)
-    return by_series(current).select(
+    return chunks.select(
         "series_id",
         "ts",
         "value",
-        (F.row_number().over(w) - 1).cast("bigint").alias("position"),
+        "position",
+        ordered.PART,
+        "own",
         F.array(*lags).alias("features"),
         F.coalesce(n_present == length, F.lit(False)).alias("complete"),
         F.coalesce(
             (F.unix_seconds("ts") - F.unix_seconds(first_ts)) == length * 3600, F.lit(False)
         ).alias("contiguous"),
-    )
+    ).where("own").drop("own")
 
 
 def lag_windows(current: DataFrame, scaler: DataFrame, length: int = SEQ_LEN) -> DataFrame:
@@ -107,14 +99,14 @@ def examples(current: DataFrame, length: int = SEQ_LEN) -> DataFrame:
     kept = with_windows(current, length).where(
         (F.col("position") >= length) & F.col("complete") & is_present("value")
     )
-    w = _w()
-    numbered = kept.select(
+    numbered = ordered.prefix_counts(kept, F.lit(True), "j").select(
         "series_id",
         "ts",
         "value",
         "features",
-        (F.row_number().over(w) - 1).cast("bigint").alias("position"),
-        F.count(F.lit(1)).over(Window.partitionBy("series_id")).cast("bigint").alias("n_examples"),
+        ordered.PART,
+        F.col("j").alias("position"),
+        F.col("j_total").alias("n_examples"),
     )
     return numbered.withColumn("split", split_label(F.col("position"), F.col("n_examples")))
 

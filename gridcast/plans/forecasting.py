@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.current import CURRENT_READINGS_SQL, current_forecasts, current_readings, is_present
-from gridcast.operators import evaluation, merges, models, scaling, series, windows
+from gridcast.operators import evaluation, merges, models, ordered, scaling, series, windows
 from gridcast.session import pin_utc
 from gridcast.sources.store import stage
 from gridcast.sources.tables import read_table
@@ -192,13 +192,15 @@ def affected_windows(spark: SparkSession, folder: str, since: str = "2024-12-01
     readings = read_table(spark, folder, "readings")
     changed = F.coalesce("updated_at", "created_at") > F.lit(since).cast("timestamp_ntz")
     keys = readings.groupBy("series_id", "ts").agg(F.max(changed).alias("changed"))
-    w = Window.partitionBy("series_id").orderBy("ts")
-    counted = keys.select(
+    chunks = ordered.with_chunks(ordered.with_positions(keys), length)
+    w = ordered.chunk_window()
+    counted = chunks.select(
         "series_id",
         "ts",
-        (F.row_number().over(w) - 1).alias("position"),
+        "position",
+        "own",
         F.sum(F.coalesce(F.col("changed"), F.lit(False)).cast("int")).over(w.rowsBetween(-length, 0)).alias("n"),
-    )
+    ).where("own")
     return counted.where((F.col("position") >= length) & (F.col("n") > 0)).select(
         "series_id", "ts", F.col("n").cast("int").alias("n_changed_inputs")
     )
