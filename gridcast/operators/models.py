@@ -90,22 +90,24 @@ def score_windows(
     windows: DataFrame,
     params: dict[str, dict[str, np.ndarray]],
     unscale: bool = True,
+    length: int = 24,
 ) -> DataFrame:
     """Add ``yhat`` to rows with ``features`` (raw values), ``lo``, ``hi`` and ``model_version``.
 
     Features are scaled with ``(x - lo) / d``, run through the version's
     network, and unscaled with ``* d + lo`` unless ``unscale`` is false
-    (then ``yhat`` is the scaled forecast).
+    (then ``yhat`` is the scaled forecast). The window goes to Python as
+    ``length`` plain double columns, which Arrow moves as flat vectors.
     """
     shared = spark.sparkContext.broadcast(params)
 
     @F.pandas_udf(T.DoubleType())
-    def run(features: pd.Series, lo: pd.Series, hi: pd.Series, version: pd.Series) -> pd.Series:
+    def run(lo: pd.Series, hi: pd.Series, version: pd.Series, *steps: pd.Series) -> pd.Series:
         nets = shared.value
-        out = np.full(len(features), np.nan)
-        if len(features) == 0:
+        out = np.full(len(lo), np.nan)
+        if len(lo) == 0:
             return pd.Series(out)
-        x = np.stack(features.to_numpy()).astype(np.float64)
+        x = np.column_stack([s.to_numpy(dtype=np.float64) for s in steps])
         lo_v = lo.to_numpy(dtype=np.float64)
         hi_v = hi.to_numpy(dtype=np.float64)
         d = np.where(hi_v == lo_v, 1.0, hi_v - lo_v)
@@ -119,7 +121,8 @@ def score_windows(
             out[idx] = pred * d[idx] + lo_v[idx] if unscale else pred
         return pd.Series(out)
 
-    return windows.withColumn("yhat", run("features", "lo", "hi", "model_version"))
+    steps = [F.col("features").getItem(i) for i in range(length)]
+    return windows.withColumn("yhat", run(F.col("lo"), F.col("hi"), F.col("model_version"), *steps))
 
 
 def parse_hyperparameters(col: str = "hyperparameters") -> list:
