@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.current import changed_at, current_readings, is_present
+from gridcast.functions.current import changed_at, is_present
 from gridcast.operators import ordered
 
 LOCAL_ZONE = "Europe/Istanbul"
@@ -281,8 +281,3 @@ def daily_profile(current: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         "series_id", "day", "n_hours", "mean", "peak", "peak_hour", "trough", "trough_hour", "std_pop",
         trend.alias("trend_pct"),
     )
-
-
-def series_of(readings: DataFrame) -> DataFrame:
-    """Current readings of raw deliveries (convenience for the per-series jobs)."""
-    return current_readings(readings)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.current import CURRENT_READINGS_SQL, current_forecasts, current_readings, is_present
+from gridcast.functions.current import CURRENT_READINGS_SQL, current_forecasts, current_readings
 from gridcast.operators import evaluation, merges, models, ordered, scaling, series, windows
 from gridcast.session import pin_utc
 from gridcast.sources.store import stage

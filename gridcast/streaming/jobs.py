@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.functions.current import current_forecasts, current_readings
-from gridcast.operators import evaluation, merges, models, scaling
+from gridcast.operators import evaluation, merges, models
 from gridcast.session import pin_utc
 from gridcast.sources.store import EpochStore
 
