@@ -106,14 +106,20 @@ def backfill_rows(
     as_of: str = AS_OF,
     only_missing: bool = False,
     length: int = SEQ_LEN,
+    existing: DataFrame | None = None,
 ) -> DataFrame:
-    """One-step forecasts for every row with a complete previous window (optionally only unforecast targets)."""
+    """One-step forecasts for every row with a complete previous window.
+
+    With ``only_missing``, targets that already have a horizon-1 forecast of
+    the version in ``existing`` (default: the folder's forecasts) are skipped.
+    """
     pin_utc(spark)
     cur = current_readings(read_table(spark, folder, "readings"))
     w = windows.with_windows(cur, length).where((F.col("position") >= length) & F.col("complete"))
     w = w.select("series_id", "ts", "features")
     if only_missing:
-        w = w.join(stored_targets(read_table(spark, folder, "forecasts"), model_version), ["series_id", "ts"], "left_anti")
+        known = existing if existing is not None else read_table(spark, folder, "forecasts")
+        w = w.join(stored_targets(known, model_version), ["series_id", "ts"], "left_anti")
     params = _params(spark, folder, [model_version])
     scored = _scored(spark, cur, read_table(spark, folder, "scalers"), w, params)
     return merges.forecast_rows(scored.select("series_id", "ts", "yhat"), model_version, as_of)
@@ -141,7 +147,10 @@ def backfill_forecasts(
     zero delay, so every target with an actual is scored now.
     """
     ts = open_store(spark, folder, store, "backfill_forecasts")
-    rows = stage(backfill_rows(spark, folder, model_version, as_of, only_missing), ts.staging("backfill"))
+    rows = stage(
+        backfill_rows(spark, folder, model_version, as_of, only_missing, existing=ts.read("forecasts")),
+        ts.staging("backfill"),
+    )
     ts.merge("forecasts", rows, lambda old, new: merges.merge_forecasts(old.unionByName(new, allowMissingColumns=True)))
     cur = current_readings(read_table(spark, folder, "readings"))
     windows.window_quality_gate(cur).write.mode("overwrite").parquet(ts.path("backfill_counts"))
