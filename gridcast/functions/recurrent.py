@@ -63,6 +63,20 @@ def init_params(hidden: int, seed: int = 42, inputs: int = 1) -> dict[str, np.nd
     }
 
 
+def _gate_scale(hid: int) -> np.ndarray:
+    """1/2 on the input, forget and output gates, 1 on the cell gate: one tanh then yields every gate."""
+    scale = np.full(4 * hid, 0.5)
+    scale[2 * hid : 3 * hid] = 1.0
+    return scale
+
+
+def _gates(g: np.ndarray, scale: np.ndarray, hid: int):
+    """Activations ``(i, f, u, o)`` of pre-activations ``g``; ``sigmoid(x) = (tanh(x / 2) + 1) / 2``."""
+    a = np.tanh(g * scale)
+    s = (a + 1.0) * 0.5
+    return s[:, :hid], s[:, hid : 2 * hid], a[:, 2 * hid : 3 * hid], s[:, 3 * hid :]
+
+
 def forward(params: dict[str, np.ndarray], z: np.ndarray, keep: bool = False, masks=None, hidden: bool = False):
     """Scaled forecast for each window of ``z`` (shape ``[B, L]``), oldest step first.
 
@@ -73,9 +87,11 @@ def forward(params: dict[str, np.ndarray], z: np.ndarray, keep: bool = False, ma
     z = np.asarray(z, dtype=np.float64)
     batch, steps = z.shape
     hid = hidden_size(params)
-    w_ih0, w_hh0 = params["lstm.weight_ih_l0"], params["lstm.weight_hh_l0"]
+    scale = _gate_scale(hid)
+    w_ih0 = params["lstm.weight_ih_l0"][:, 0]
+    w_hh0_t = params["lstm.weight_hh_l0"].T
     b0 = params["lstm.bias_ih_l0"] + params["lstm.bias_hh_l0"]
-    w_ih1, w_hh1 = params["lstm.weight_ih_l1"], params["lstm.weight_hh_l1"]
+    w_ih1_t, w_hh1_t = params["lstm.weight_ih_l1"].T, params["lstm.weight_hh_l1"].T
     b1 = params["lstm.bias_ih_l1"] + params["lstm.bias_hh_l1"]
     h0 = np.zeros((batch, hid))
     c0 = np.zeros((batch, hid))
@@ -84,17 +100,13 @@ def forward(params: dict[str, np.ndarray], z: np.ndarray, keep: bool = False, ma
     tape = []
     for t in range(steps):
         x = z[:, t : t + 1]
-        g = x @ w_ih0.T + h0 @ w_hh0.T + b0
-        i0, f0 = _sigmoid(g[:, :hid]), _sigmoid(g[:, hid : 2 * hid])
-        u0, o0 = np.tanh(g[:, 2 * hid : 3 * hid]), _sigmoid(g[:, 3 * hid :])
+        i0, f0, u0, o0 = _gates(x * w_ih0 + h0 @ w_hh0_t + b0, scale, hid)
         c0_prev, h0_prev = c0, h0
         c0 = f0 * c0 + i0 * u0
         tc0 = np.tanh(c0)
         h0 = o0 * tc0
         inp1 = h0 if masks is None else h0 * masks[0]
-        g = inp1 @ w_ih1.T + h1 @ w_hh1.T + b1
-        i1, f1 = _sigmoid(g[:, :hid]), _sigmoid(g[:, hid : 2 * hid])
-        u1, o1 = np.tanh(g[:, 2 * hid : 3 * hid]), _sigmoid(g[:, 3 * hid :])
+        i1, f1, u1, o1 = _gates(inp1 @ w_ih1_t + h1 @ w_hh1_t + b1, scale, hid)
         c1_prev, h1_prev = c1, h1
         c1 = f1 * c1 + i1 * u1
         tc1 = np.tanh(c1)
@@ -125,21 +137,24 @@ def backward(params, cache, grad_out: np.ndarray, masks=None) -> dict[str, np.nd
     dc1 = np.zeros((batch, hid))
     dh0 = np.zeros((batch, hid))
     dc0 = np.zeros((batch, hid))
-    w_ih0, w_hh0 = params["lstm.weight_ih_l0"], params["lstm.weight_hh_l0"]
+    dg1 = np.empty((batch, 4 * hid))
+    dg0 = np.empty((batch, 4 * hid))
+    w_hh0 = params["lstm.weight_hh_l0"]
     w_ih1, w_hh1 = params["lstm.weight_ih_l1"], params["lstm.weight_hh_l1"]
+    g_ih0, g_hh0 = grads["lstm.weight_ih_l0"], grads["lstm.weight_hh_l0"]
+    g_ih1, g_hh1 = grads["lstm.weight_ih_l1"], grads["lstm.weight_hh_l1"]
+    db0 = np.zeros(4 * hid)
+    db1 = np.zeros(4 * hid)
     for (x, h0p, c0p, i0, f0, u0, o0, tc0, inp1, h1p, c1p, i1, f1, u1, o1, tc1) in reversed(tape):
         # layer 1
-        do1 = dh1 * tc1
         dc1 = dc1 + dh1 * o1 * (1 - tc1 * tc1)
-        di1, df1, du1 = dc1 * u1, dc1 * c1p, dc1 * i1
-        dg1 = np.concatenate(
-            [di1 * i1 * (1 - i1), df1 * f1 * (1 - f1), du1 * (1 - u1 * u1), do1 * o1 * (1 - o1)], axis=1
-        )
-        grads["lstm.weight_ih_l1"] += dg1.T @ inp1
-        grads["lstm.weight_hh_l1"] += dg1.T @ h1p
-        db1 = dg1.sum(axis=0)
-        grads["lstm.bias_ih_l1"] += db1
-        grads["lstm.bias_hh_l1"] += db1
+        dg1[:, :hid] = dc1 * u1 * i1 * (1 - i1)
+        dg1[:, hid : 2 * hid] = dc1 * c1p * f1 * (1 - f1)
+        dg1[:, 2 * hid : 3 * hid] = dc1 * i1 * (1 - u1 * u1)
+        dg1[:, 3 * hid :] = dh1 * tc1 * o1 * (1 - o1)
+        g_ih1 += dg1.T @ inp1
+        g_hh1 += dg1.T @ h1p
+        db1 += dg1.sum(axis=0)
         dinp1 = dg1 @ w_ih1
         if masks is not None:
             dinp1 = dinp1 * masks[0]
@@ -147,19 +162,20 @@ def backward(params, cache, grad_out: np.ndarray, masks=None) -> dict[str, np.nd
         dc1 = dc1 * f1
         # layer 0
         dh0 = dh0 + dinp1
-        do0 = dh0 * tc0
         dc0 = dc0 + dh0 * o0 * (1 - tc0 * tc0)
-        di0, df0, du0 = dc0 * u0, dc0 * c0p, dc0 * i0
-        dg0 = np.concatenate(
-            [di0 * i0 * (1 - i0), df0 * f0 * (1 - f0), du0 * (1 - u0 * u0), do0 * o0 * (1 - o0)], axis=1
-        )
-        grads["lstm.weight_ih_l0"] += dg0.T @ x
-        grads["lstm.weight_hh_l0"] += dg0.T @ h0p
-        db0 = dg0.sum(axis=0)
-        grads["lstm.bias_ih_l0"] += db0
-        grads["lstm.bias_hh_l0"] += db0
+        dg0[:, :hid] = dc0 * u0 * i0 * (1 - i0)
+        dg0[:, hid : 2 * hid] = dc0 * c0p * f0 * (1 - f0)
+        dg0[:, 2 * hid : 3 * hid] = dc0 * i0 * (1 - u0 * u0)
+        dg0[:, 3 * hid :] = dh0 * tc0 * o0 * (1 - o0)
+        g_ih0 += dg0.T @ x
+        g_hh0 += dg0.T @ h0p
+        db0 += dg0.sum(axis=0)
         dh0 = dg0 @ w_hh0
         dc0 = dc0 * f0
+    grads["lstm.bias_ih_l0"] += db0
+    grads["lstm.bias_hh_l0"] += db0
+    grads["lstm.bias_ih_l1"] += db1
+    grads["lstm.bias_hh_l1"] += db1
     return grads
 
 
