@@ -50,12 +50,19 @@ def lstm_score(spark: SparkSession, folder: str, length: int = SEQ_LEN) -> DataF
 
 
 def newest_window_forecasts(
-    spark: SparkSession, cur: DataFrame, scalers: DataFrame, params, length: int = SEQ_LEN
+    spark: SparkSession,
+    cur: DataFrame,
+    scalers: DataFrame | None,
+    params,
+    length: int = SEQ_LEN,
+    scalers_resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Forecast after the newest ``length`` current rows of each series: ``(series_id, ts, model_version, yhat)``.
 
     ``ts`` is the newest row's hour plus one. Series with fewer rows, or
-    with NULL or NaN among those rows, get no forecast.
+    with NULL or NaN among those rows, get no forecast. Scalers come from
+    ``scalers`` (saved, else fitted on ``cur``) unless ``scalers_resolved``
+    already gives ``(series_id, model_version, lo, hi)``.
     """
     newest = series.latest_readings(cur, length)
     win = (
@@ -69,7 +76,10 @@ def newest_window_forecasts(
         .select("series_id", "last_ts", F.transform("rows", lambda r: r["value"]).alias("features"))
         .where(F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x)))
     )
-    scored = _scored(spark, cur, scalers, win, params)
+    if scalers_resolved is None:
+        scored = _scored(spark, cur, scalers, win, params)
+    else:
+        scored = models.score_windows(spark, scaling.join_scalers(win, scalers_resolved), params)
     target = F.col("last_ts") + F.make_dt_interval(F.lit(0), F.lit(1))
     return scored.select("series_id", target.alias("ts"), "model_version", "yhat")
 

@@ -86,26 +86,52 @@ def ingest_handler(store: EpochStore):
     return handle
 
 
-def forecast_handler(store: EpochStore, scalers: DataFrame, params, model_version: str):
-    """Handler that keeps the current readings and re-forecasts every touched series.
-
-    The forecast table holds one row per series; a touched series' row is
-    replaced by its new forecast, or removed when it no longer has a
-    complete newest window.
+def forecast_handler(store: EpochStore, scalers: DataFrame, params, model_version: str, length: int = 24):
+    """Handler that keeps each series' newest ``length`` current readings and re-forecasts touched series.
+
+    State lives in two keyed tables of the store, both written once per
+    epoch: the current readings, and ``newest`` with at most ``length`` rows
+    per series (the newest current readings). A late reading older than a
+    series' newest ``length`` rows can never enter them again, so the small
+    table is enough to build every forecast window. The full history of a
+    series is read only when it has no stored scaler for the version (its
+    fallback scaler spans all of its values). The forecast table holds one
+    row per series; a touched series' row is replaced by its new forecast,
+    or removed when its newest window is not complete.
     """
+    from gridcast.operators import scaling, series
     from gridcast.plans.forecasting import newest_window_forecasts
 
     spark = store.spark
+    stored = scaling.stored_scalers(scalers, model_version)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         merge_batch(store, batch, epoch)
         touched = batch.select("series_id").distinct()
 
-        def compute():
-            cur = current_readings(current_of(store).join(touched, "series_id", "left_semi"))
-            fresh = newest_window_forecasts(spark, cur, scalers, params).where(
-                F.col("model_version") == model_version
+        def newest():
+            rows = batch.select("series_id", "ts", "value", "created_at", "updated_at")
+            if store.has("newest"):
+                old = store.read("newest").join(touched, "series_id", "left_semi")
+                rows = old.select(*rows.columns).unionByName(rows)
+            top = series.latest_readings(current_readings(rows), length).select("series_id", "ts")
+            fresh = current_readings(rows).join(top, ["series_id", "ts"]).select(
+                "series_id", "ts", "value", F.col("updated_at").alias("created_at"), "updated_at"
             )
+            if store.has("newest"):
+                fresh = store.read("newest").join(touched, "series_id", "left_anti").unionByName(fresh)
+            return fresh
+
+        store.apply("newest", epoch, newest, whole=True)
+
+        def compute():
+            window_rows = current_readings(store.read("newest").join(touched, "series_id", "left_semi"))
+            unscaled = touched.join(stored.select("series_id"), "series_id", "left_anti")
+            history = current_readings(current_of(store).join(unscaled, "series_id", "left_semi"))
+            fitted = scaling.fit_scaler(history).select("series_id", "lo", "hi")
+            sc = stored.join(touched, "series_id", "left_semi").unionByName(fitted)
+            sc = sc.select("series_id", F.lit(model_version).alias("model_version"), "lo", "hi")
+            fresh = newest_window_forecasts(spark, window_rows, None, params, length, scalers_resolved=sc)
             if store.has("forecasts_live"):
                 kept = store.read("forecasts_live").join(touched, "series_id", "left_anti")
                 fresh = kept.unionByName(fresh)
