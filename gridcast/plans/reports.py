@@ -317,3 +317,38 @@ def chronological_split(spark: SparkSession, folder: str, length: int = 24) -> D
 CHRONOLOGICAL_SPLIT_SQL = f"""
 SELECT series_id, ts, position, split, n_examples FROM ({EXAMPLES_SQL})
 """
+
+
+def stale_series(
+    spark: SparkSession, folder: str, as_of: str = "2025-01-01 00:00:00", stale_after_hours: int = 3
+) -> DataFrame:
+    """Series that stopped delivering usable readings: hours since the last present value at ``as_of``."""
+    from pyspark.sql import functions as F
+
+    from gridcast.functions.current import is_present
+
+    cur = current_of(spark, folder).where(F.col("ts") <= F.lit(as_of).cast("timestamp"))
+    last = cur.groupBy("series_id").agg(
+        F.max("ts").alias("last_ts"),
+        F.max(F.when(is_present("value"), F.col("ts"))).alias("last_present_ts"),
+    )
+    behind = (F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.unix_seconds("last_present_ts")) / 3600.0
+    return last.select(
+        "series_id",
+        "last_ts",
+        "last_present_ts",
+        behind.alias("hours_behind"),
+        F.coalesce(behind > stale_after_hours, F.lit(True)).alias("stale"),
+    )
+
+
+STALE_SERIES_SQL = f"""
+WITH cur AS ({CURRENT_READINGS_SQL}),
+l AS (SELECT series_id, max(ts) AS last_ts,
+             max(ts) FILTER (WHERE value IS NOT NULL AND (isfinite(value) OR isinf(value))) AS last_present_ts
+      FROM cur WHERE ts <= TIMESTAMPTZ '2025-01-01 00:00:00+00' GROUP BY series_id)
+SELECT series_id, last_ts, last_present_ts,
+       (epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch(last_present_ts)) / 3600.0 AS hours_behind,
+       coalesce((epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch(last_present_ts)) / 3600.0 > 3, true) AS stale
+FROM l
+"""

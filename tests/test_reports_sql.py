@@ -24,6 +24,7 @@ CASES = [
     (reports.lag_windows, reports.LAG_WINDOWS_SQL),
     (reports.window_quality_gate, reports.WINDOW_QUALITY_GATE_SQL),
     (reports.chronological_split, reports.CHRONOLOGICAL_SPLIT_SQL),
+    (reports.stale_series, reports.STALE_SERIES_SQL),
     (accuracy.join_forecast_actual, accuracy.JOIN_FORECAST_ACTUAL_SQL),
     (accuracy.filter_mature, accuracy.FILTER_MATURE_SQL),
     (accuracy.align_period, accuracy.ALIGN_PERIOD_SQL),
