@@ -28,6 +28,9 @@ def join_scalers(rows: DataFrame, scalers: DataFrame, on="series_id") -> DataFra
     partitioning and no task waits on a shuffle of windows; beyond that the
     join is a plain shuffle join.
     """
+    from gridcast.session import shared_dir
+
+    shared_dir(scalers.sparkSession)
     fixed = scalers.checkpoint(eager=True)
     if fixed.count() <= MAX_BROADCAST_SCALERS:
         return rows.join(F.broadcast(fixed), on)
