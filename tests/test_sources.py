@@ -114,3 +114,24 @@ def test_jdbc_round_trip_keeps_nan_and_null(spark):
     report = jdbc.round_trip_report("readings", df, back, back.rdd.getNumPartitions()).first()
     assert report["lossless"] and report["n_read"] == 4
     assert current_readings(back).count() == 4
+
+
+def test_reporting_series_on_odd_tables(spark, odd):
+    from gridcast.functions.current import is_present
+    from gridcast.plans import reports
+
+    r = spark.read.parquet(f"{odd}/readings.parquet")
+    exact = (
+        r.groupBy("ts")
+        .agg(
+            F.count_distinct(F.when(is_present("value"), F.col("series_id"))).alias("n"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .where("n > 0")
+    )
+    joined = reports.approx_reporting_series(spark, odd).join(exact, "ts", "full_outer")
+    bad = joined.where(
+        "n IS NULL OR n_series_approx IS NULL OR n_rows != rows "
+        "OR (n <= 10 AND n_series_approx != n) OR (n > 10 AND abs(n_series_approx - n) > 0.05 * n)"
+    )
+    assert bad.count() == 0
