@@ -201,3 +201,14 @@ def test_current_reading_rules(spark):
         map(str, again.select("series_id", "value", "updated_at").collect())
     )
     assert {r["series_id"]: r["n_deliveries"] for r in merged.collect()} == {"a": 4, "b": 2, "c": 1}
+
+
+def test_train_only_scaler_ignores_later_values(spark):
+    from gridcast.plans.training import train_only_scalers
+
+    vals = [float(i % 5) for i in range(114)]
+    vals[-1] = 100.0
+    cur = current_readings(readings(spark, series_rows("t", vals)))
+    sc = train_only_scalers(cur).first()
+    assert sc["lo"] == 0.0 and sc["hi"] == 4.0
+    assert scaling.fit_scaler(cur).first()["hi"] == 100.0
