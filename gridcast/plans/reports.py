@@ -1,4 +1,4 @@
-"""Read-only report jobs over the readings table.
+"""Report jobs over the readings table (the quality report also writes a quarantine table).
 
 Each job takes ``(spark, folder)`` (the folder holding the tables as
 Parquet) plus keyword parameters, and returns a lazy DataFrame. The
