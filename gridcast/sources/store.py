@@ -4,8 +4,10 @@ Spark cannot safely overwrite a path it is reading from. A merge therefore
 first writes its result to a staging folder of the same run, then replaces
 only the partitions present in the staged rows of the target
 (``partitionOverwriteMode=dynamic``). This is single-writer and not atomic
-across partitions; rerunning the same merge repairs an interrupted one,
-because every merge here is idempotent.
+across partitions: if the final commit is interrupted, the staged result of
+the run still holds every merged row of the touched months and restores them.
+Stream sinks use :class:`EpochStore`, whose staged result per epoch and
+commit marker make a replay re-apply the same rows exactly once.
 """
 
 from __future__ import annotations
