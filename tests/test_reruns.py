@@ -44,3 +44,14 @@ def test_backfill_resumes_only_missing_targets(spark, sf0001):
     metrics = snapshot(spark, store, "metrics")
     scored = [r for r in metrics if r[8] == 1 and r[2] == "v1"]
     assert scored, "backfill scored nothing"
+
+
+def test_second_cycle_adds_nothing(spark, sf0001):
+    from gridcast.plans import cycle
+
+    store = tempfile.mkdtemp(prefix="gridcast-store-")
+    first = {r["step"]: r["n_rows"] for r in cycle.forecast_cycle(spark, sf0001, store=store).collect()}
+    assert first["backfill_forecasts"] > 0 and first["forecast_next"] > 0
+    again = {r["step"]: r["n_rows"] for r in cycle.forecast_cycle(spark, sf0001, store=store, only_missing=True).collect()}
+    assert again["fit_scalers"] == 0 and again["backfill_forecasts"] == 0 and again["insert_pending"] == 0
+    assert again["score_ready"] == first["score_ready"]
