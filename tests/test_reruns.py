@@ -55,3 +55,12 @@ def test_second_cycle_adds_nothing(spark, sf0001):
     again = {r["step"]: r["n_rows"] for r in cycle.forecast_cycle(spark, sf0001, store=store, only_missing=True).collect()}
     assert again["fit_scalers"] == 0 and again["backfill_forecasts"] == 0 and again["insert_pending"] == 0
     assert again["score_ready"] == first["score_ready"]
+
+
+def test_period_append_refuses_an_existing_key(spark, sf0001):
+    import pytest
+
+    store = tempfile.mkdtemp(prefix="gridcast-store-")
+    assert tables.append_period_metrics(spark, sf0001, store=store).count() > 0
+    with pytest.raises(ValueError):
+        tables.append_period_metrics(spark, sf0001, store=store)
