@@ -356,3 +356,43 @@ SELECT series_id, model_version, count(*)::BIGINT AS n_points, avg(y - yhat) AS
        avg(CASE WHEN yhat > y THEN 1.0 ELSE 0.0 END) AS share_over
 FROM p WHERE horizon = 1 GROUP BY 1, 2
 """
+
+
+def weekly_error_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly one-hour error per series and version, and its change from the previous week with data.
+
+    Weeks start on Monday 00:00 UTC. ``mae_change_pct`` is
+    ``100 * (mae - previous mae) / previous mae`` (NULL for the first week or
+    a previous MAE of 0). The ranking window runs over one row per week.
+    """
+    from pyspark.sql import Window
+
+    errors = _errors(spark, folder)
+    weekly = errors.groupBy("series_id", "model_version", F.date_trunc("week", "ts").alias("week")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_points"),
+        F.avg("ae").alias("mae"),
+        (100.0 * F.avg("ape")).alias("mape_pct"),
+    )
+    prev = F.lag("mae").over(Window.partitionBy("series_id", "model_version").orderBy("week"))
+    return weekly.select(
+        "series_id",
+        "model_version",
+        "week",
+        "n_points",
+        "mae",
+        "mape_pct",
+        F.when(prev != 0, 100.0 * (F.col("mae") - prev) / prev).alias("mae_change_pct"),
+    )
+
+
+WEEKLY_ERROR_TREND_SQL = f"""
+WITH p AS ({PAIRS_SQL}),
+w AS (SELECT series_id, model_version, date_trunc('week', ts) AS week, count(*)::BIGINT AS n_points,
+             avg(ae) AS mae, 100.0 * avg(ape) AS mape_pct
+      FROM p WHERE horizon = 1 GROUP BY 1, 2, 3)
+SELECT series_id, model_version, week, n_points, mae, mape_pct,
+       CASE WHEN lag(mae) OVER (PARTITION BY series_id, model_version ORDER BY week) <> 0
+            THEN 100.0 * (mae - lag(mae) OVER (PARTITION BY series_id, model_version ORDER BY week))
+                 / lag(mae) OVER (PARTITION BY series_id, model_version ORDER BY week) END AS mae_change_pct
+FROM w
+"""

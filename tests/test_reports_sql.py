@@ -43,6 +43,7 @@ CASES = [
     (accuracy.forecast_coverage, accuracy.FORECAST_COVERAGE_SQL),
     (accuracy.latest_forecast, accuracy.LATEST_FORECAST_SQL),
     (accuracy.forecast_bias, accuracy.FORECAST_BIAS_SQL),
+    (accuracy.weekly_error_trend, accuracy.WEEKLY_ERROR_TREND_SQL),
 ]
 
 
