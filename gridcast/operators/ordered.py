@@ -34,11 +34,21 @@ def _partitions(df: DataFrame) -> int:
 
 
 def with_positions(
-    df: DataFrame, key: str = "series_id", order: str = "ts", bucket_hours: int | None = None
+    df: DataFrame,
+    key: str = "series_id",
+    order: str = "ts",
+    bucket_hours: int | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
-    """Add ``position``: the 0-based rank of ``order`` within ``key`` (values of ``order`` unique per key)."""
-    bucket_hours = bucket_hours or BUCKET_HOURS
-    bucket = F.floor(F.unix_seconds(order) / (bucket_hours * 3600))
+    """Add ``position``: the 0-based rank of ``order`` within ``key``.
+
+    Rows are bucketed by time (``bucket_hours``) unless ``bucket`` gives
+    another expression that never decreases as ``order`` grows. Ties in
+    ``order`` get distinct, arbitrary positions.
+    """
+    if bucket is None:
+        bucket_hours = bucket_hours or BUCKET_HOURS
+        bucket = F.floor(F.unix_seconds(order) / (bucket_hours * 3600))
     staged = df.withColumn("_bucket", bucket)
     counts = staged.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

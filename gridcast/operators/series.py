@@ -39,22 +39,50 @@ def series_extent(readings: DataFrame) -> DataFrame:
     )
 
 
+VALUE_BUCKETS = 1024
+
+
 def describe_series(current: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, min, exact interpolated quartiles and max of present values."""
+    """Count, mean, sample deviation, min, exact interpolated quartiles and max of present values.
+
+    Quartiles are order statistics at ``p * (n - 1)`` with linear
+    interpolation. Ranks come from positions in value order, computed over
+    buckets of each series' value range (see
+    :func:`gridcast.operators.ordered.with_positions`), so no task collects a
+    whole series; only the six needed ranks per series are kept.
+    """
     v = F.col("value")
-    return (
-        current.where(is_present(v))
-        .groupBy("series_id")
-        .agg(
-            F.count(v).cast("bigint").alias("n"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            F.percentile(v, F.lit(0.25)).alias("q25"),
-            F.percentile(v, F.lit(0.5)).alias("q50"),
-            F.percentile(v, F.lit(0.75)).alias("q75"),
-            F.max(v).alias("max"),
-        )
+    present = current.where(is_present(v)).select("series_id", "value")
+    stats = present.groupBy("series_id").agg(
+        F.count(v).cast("bigint").alias("n"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
+    span = F.col("max") - F.col("min")
+    bucket = F.when(span == 0, F.lit(0)).otherwise(
+        F.least(F.floor((v - F.col("min")) / span * VALUE_BUCKETS), F.lit(VALUE_BUCKETS - 1))
+    )
+    ranked = ordered.with_positions(
+        present.join(stats.select("series_id", "min", "max"), "series_id"), order="value", bucket=bucket
+    )
+    probs = (0.25, 0.5, 0.75)
+    at = {p: F.col("n").cast("double") - 1.0 for p in probs}
+    need = F.lit(False)
+    for p in probs:
+        r = at[p] * p
+        need = need | (F.col("position") == F.floor(r)) | (F.col("position") == F.ceil(r))
+    picked = ranked.select("series_id", "position", "value").join(stats.select("series_id", "n"), "series_id").where(need)
+    cols = []
+    for p, name in zip(probs, ("q25", "q50", "q75")):
+        r = at[p] * p
+        lo = F.max(F.when(F.col("position") == F.floor(r), v))
+        hi = F.max(F.when(F.col("position") == F.ceil(r), v))
+        cols.append((lo + (F.first(r) - F.floor(F.first(r))) * (hi - lo)).alias(name))
+    quartiles = picked.groupBy("series_id").agg(*cols)
+    return stats.join(quartiles, "series_id").select(
+        "series_id", "n", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
 

@@ -31,3 +31,10 @@ def tiny_chunks(monkeypatch):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_tiny_chunks_match_sql(spark, odd, tiny_chunks, job, sql):
     assert_same(job(spark, odd), run_sql(odd, sql))
+
+
+def test_quartiles_with_few_value_buckets(spark, odd, monkeypatch):
+    from gridcast.operators import series
+
+    monkeypatch.setattr(series, "VALUE_BUCKETS", 3)
+    assert_same(reports.describe_series(spark, odd), run_sql(odd, reports.DESCRIBE_SERIES_SQL))
