@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, decontaminate, neardup, pages, quality, tokenfile
+from gridcast.llm import bpe, decontaminate, neardup, pages, quality, tokenfile, toxicity
 from gridcast.session import new_work_dir
 from gridcast.sources.tables import table_path
 
@@ -65,3 +65,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = _table(spark, folder, "pages").select("page_id", "url", pages.extracted(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents, dealt by a checksum of the id, is never learned from."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.train(documents.join(labels, "doc_id"))
+    out = documents.select("doc_id", held_out.alias("held_out"), toxicity.scored(F.col("text"), model).alias("score"))
+    return out.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
