@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, decontaminate, neardup, pages, quality, tokenfile, toxicity
+from gridcast.llm import bpe, decontaminate, neardup, pages, personal, quality, tokenfile, toxicity
 from gridcast.session import new_work_dir
 from gridcast.sources.tables import table_path
 
@@ -75,3 +75,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents.join(labels, "doc_id"))
     out = documents.select("doc_id", held_out.alias("held_out"), toxicity.scored(F.col("text"), model).alias("score"))
     return out.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = documents.select("doc_id", personal.personal_spans(F.col("text"), personal.train(documents)).alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", *(f"n_{kind}" for kind in personal.KINDS), F.sha2("base", 256).alias("base_sha256"), "spans")
