@@ -328,9 +328,8 @@ def encoded(text: Column, ranks_file: bytes) -> Column:
             offsets.append(spelled - np.repeat(spelled[first[has]], sizes[has]))
             ids.append(found)
             counts.append(sizes)
-        join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.empty(0, kind)
-        bounds = np.r_[0, np.cumsum(join(counts, np.int64))].astype(np.int32)
-        lists = [pa.ListArray.from_arrays(bounds, join(x, np.int32)) for x in (ids, offsets)]
+        bounds = np.cumsum(np.concatenate([[0], *counts])).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, np.int32), *parts]).astype(np.int32)) for parts in (ids, offsets)]
         return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
 
     return encode.asNondeterministic()(text)

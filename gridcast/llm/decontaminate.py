@@ -80,8 +80,8 @@ class WindowIndex:
         return ranges, items
 
 
-def benchmark_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``documents`` with a struct ``hits``: ``n_words, ranges, item_ids``.
+def benchmark_hits(documents: DataFrame, items: DataFrame, into: str = "hits") -> DataFrame:
+    """``documents`` with a struct ``into``: ``n_words, ranges, item_ids``.
 
     A window is ten consecutive words of an item, or the whole item if it is
     shorter; ``ranges`` holds merged word ranges (end exclusive) covered by
@@ -94,13 +94,13 @@ def benchmark_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-total // (4 * WORDS_PER_PASS)) or 1
     hits = "struct<n_words: long, ranges: array<struct<first: int, last: int>>, item_ids: array<long>>"
-    out = documents.withColumn("hits", F.lit(None).cast(hits))
+    out = documents.withColumn(into, F.lit(None).cast(hits))
     for part in range(passes):
         chosen = items.select("item_id", "text").where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part)
         held = [(r.item_id, r.text) for r in chosen.toLocalIterator()]
         vocabulary = spark.createDataFrame([(w,) for w in sorted({w for _, t in held for w in words_of(t)})], "word binary")
         seen = {bytes(r.word): r.n for r in counts.join(vocabulary, "word").toLocalIterator()}
-        out = out.withColumn("hits", _searched(WindowIndex(held, seen), hits)("text", "hits"))
+        out = out.withColumn(into, _searched(WindowIndex(held, seen), hits)("text", into))
     return out
 
 

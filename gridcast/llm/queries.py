@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, decontaminate, neardup, pages, personal, quality, tokenfile, toxicity
+from gridcast.llm import bpe, decontaminate, neardup, pages, personal, quality, secrets, tokenfile, toxicity
 from gridcast.session import new_work_dir
 from gridcast.sources.tables import table_path
 
@@ -82,3 +82,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     found = documents.select("doc_id", personal.personal_spans(F.col("text"), personal.train(documents)).alias("found")).select("doc_id", "found.*")
     return found.select("doc_id", *(f"n_{kind}" for kind in personal.KINDS), F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token in the documents that could be a credential, and whether it is one."""
+    model = secrets.train(secrets.starter_findings(spark))
+    return secrets.scan(_table(spark, folder, "documents"), model)
