@@ -221,7 +221,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     sizes = families.groupBy("root").agg(F.count("*").alias("n"))
     members = families.join(sizes, "root").select(F.col("node").alias("member"), F.col("root").alias("group"), "n")
-    texts = documents.select(F.col("doc_id").alias("member"), "text").join(members, "member")
+    # Always dealt out by key: the families of a large corpus are no table to send to every task.
+    texts = documents.select(F.col("doc_id").alias("member"), "text").join(members.hint("merge"), "member")
     sets = texts.select("group", "member", full_set(F.col("text")).alias("payload"), "n")
     found = components(links_in_groups(sets, _sets_overlap), f"{folder}/components")
 
