@@ -10,7 +10,7 @@ left is compared word by word.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.words import ASCII_LOWER
-from gridcast.session import new_work_dir
-from gridcast.sources.store import stage
 
 WINDOW_WORDS = 10
-#: Benchmark words that one pass over the documents may look for; more items take more passes.
-WORDS_PER_PASS = 2_000_000
+#: About so much benchmark text is looked for in one pass over the documents; more items take more passes.
+CHARS_PER_PASS = 4_000_000
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _TO_WORDS = bytes(ASCII_LOWER[b] if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -33,21 +31,18 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_TO_WORDS).split()
 
 
-def word_counts(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """How often each word of ``items`` occurs over all documents: ``word, n``, without words that never occur."""
+def word_counts(texts: DataFrame, wanted: frozenset[bytes]) -> dict[bytes, int]:
+    """How often each wanted word occurs over all texts; words that never occur are left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[bytes] = Counter()
         for batch in batches:
-            found: dict[bytes, int] = defaultdict(int)
             for text in batch.column(0):
-                for word in words_of(text.as_py()):
-                    found[word] += 1
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+                found.update(filter(wanted.__contains__, words_of(text.as_py())))
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
-    counted = "word binary, n long"
-    wanted = items.select("text").mapInArrow(count, counted).select("word").distinct()
-    seen = documents.select("text").mapInArrow(count, counted)
-    return seen.join(wanted, "word", "left_semi").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return {bytes(r.word): r.n for r in counted.toLocalIterator()}
 
 
 class WindowIndex:
@@ -89,18 +84,15 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, into: str = "hits") -
     ``items`` has ``item_id, text``; it is dealt out over as many passes as its
     size asks for, so what a task holds stays bounded.
     """
-    spark = documents.sparkSession
-    counts = stage(word_counts(documents, items), f"{new_work_dir(spark, 'benchmark-hits')}/counts")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = -(-total // (4 * WORDS_PER_PASS)) or 1
+    passes = -(-total // CHARS_PER_PASS) or 1
     hits = "struct<n_words: long, ranges: array<struct<first: int, last: int>>, item_ids: array<long>>"
     out = documents.withColumn(into, F.lit(None).cast(hits))
     for part in range(passes):
         chosen = items.select("item_id", "text").where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part)
         held = [(r.item_id, r.text) for r in chosen.toLocalIterator()]
-        vocabulary = spark.createDataFrame([(w,) for w in sorted({w for _, t in held for w in words_of(t)})], "word binary")
-        seen = {bytes(r.word): r.n for r in counts.join(vocabulary, "word").toLocalIterator()}
-        out = out.withColumn(into, _searched(WindowIndex(held, seen), hits)("text", into))
+        counts = word_counts(documents, frozenset(word for _, text in held for word in words_of(text)))
+        out = out.withColumn(into, _searched(WindowIndex(held, counts), hits)("text", into))
     return out
 
 
