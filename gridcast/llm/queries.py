@@ -49,9 +49,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None, target: str | None = None) -> DataFrame:
     """Write the token ids of all documents as compressed byte planes and read them back from the files."""
     target = target or new_work_dir(spark, "token-ids")
-    documents = _table(spark, folder, "documents")
-    definition = tokenfile.read_tokenizer(tokenizer)
-    tokenfile.write_ids(documents.select("doc_id", tokenfile.encoded(F.col("text"), definition).alias("ids")), target)
+    tokenfile.write_ids(_table(spark, folder, "documents"), tokenfile.read_tokenizer(tokenizer), target)
 
     @F.arrow_udf("long")
     def checksum(lists: pa.Array) -> pa.Array:

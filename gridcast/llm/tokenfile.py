@@ -26,7 +26,7 @@ from gridcast.sources.store import stage
 
 END_ID = 1
 CHUNK_IDS = 1 << 16
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 PACKED = "part int, chunk int, n_ids long, planes array<binary>, place long, doc_id long, n_tokens long"
 
 
@@ -48,8 +48,8 @@ def _encoder(definition: str):
 def encoded(text: Column, definition: str) -> Column:
     """Ids of each whole text without special tokens; null and empty texts have none.
 
-    The tokenizer drops white space and never joins anything across it, so
-    each blank-separated word is encoded once and then looked up.
+    The tokenizer lower-cases, drops white space, never joins anything across it
+    and cuts punctuation off letters, so each word is encoded once, then looked up.
     """
 
     @F.arrow_udf("array<int>")
@@ -57,14 +57,21 @@ def encoded(text: Column, definition: str) -> Column:
         tokenizer, cache = _encoder(definition)
         parts, sizes = [], []
         for text in texts:
-            words = (text.as_py() or "").replace("\n", " ").split(" ")
-            unknown = list(set(words).difference(cache))
+            whole = text.as_py() or ""
+            if "Σ" not in whole:  # its lower case depends on what follows
+                whole = whole.lower()
+            words = whole.replace("\n", " ").split(" ")
+            unknown = set(words).difference(cache)
             if unknown:
                 if len(cache) > CACHED_WORDS:
                     cache.clear()
-                    unknown = list(set(words))
-                for word, found in zip(unknown, tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
+                    unknown = set(words)
+                closed = {word for word in unknown if word[-1:] in (".", ",") and word[:-1].isalpha()}
+                new = list((unknown - closed | {word[:-1] for word in closed} | {".", ","}).difference(cache))
+                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                     cache[word] = np.array(found.ids, "<i4").tobytes()
+                for word in closed:
+                    cache[word] = cache[word[:-1]] + cache[word[-1]]
             ids = b"".join(map(cache.__getitem__, words))
             parts.append(ids)
             sizes.append(len(ids) // 4)
@@ -86,11 +93,11 @@ def unpack(planes: list[bytes]) -> np.ndarray:
     return np.stack(parts, 1).reshape(-1).view("<u4")
 
 
-def write_ids(tokens: DataFrame, folder: str) -> None:
-    """Write ``doc_id, ids`` as chunks, with an end id after every document, and both indexes.
+def write_ids(documents: DataFrame, definition: str, folder: str) -> None:
+    """Write the ids of ``doc_id, text`` as chunks, with an end id after every document, and both indexes.
 
-    Rows are range-partitioned by ``doc_id``; each part packs its own stretch
-    of the stream, holding one chunk at a time.
+    Texts are range-partitioned by ``doc_id`` before they are encoded; each part
+    packs its own stretch of the stream, holding one chunk at a time.
     """
     row = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("n_ids", pa.int64()), ("planes", pa.list_(pa.binary())), ("place", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -119,8 +126,8 @@ def write_ids(tokens: DataFrame, folder: str) -> None:
         if size:
             yield pa.RecordBatch.from_pylist([packed(np.concatenate(held))], row)
 
-    spread = tokens.select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    spread = spread.select(F.spark_partition_id().alias("part"), "doc_id", "ids")
+    spread = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    spread = spread.select(F.spark_partition_id().alias("part"), "doc_id", encoded(F.col("text"), definition).alias("ids"))
     made = stage(spread.mapInArrow(write, PACKED), f"{folder}/chunks")
     for name, size in (("chunk", "n_ids"), ("place", "n_tokens")):
         index = made.where(F.col(name).isNotNull()).select("part", name, *(["doc_id"] if name == "place" else []), size)
