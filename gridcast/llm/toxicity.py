@@ -38,7 +38,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 def word_features(word: str) -> tuple[int, ...]:
     """Hashes of a lower-case word and of its beginnings."""
-    return tuple(zlib.crc32(part.encode("utf-8", "surrogatepass")) for part in (f"{word}.", *(word[:n] for n in BEGINNINGS if len(word) >= n)))
+    return tuple(zlib.crc32(part.encode("utf-8", "surrogatepass")) - (1 << 31) for part in (f"{word}.", *(word[:n] for n in BEGINNINGS if len(word) >= n)))
 
 
 def features(words: set[str]) -> set[int]:
@@ -77,7 +77,7 @@ def fit(
     if not len(labels) or labels.min() == labels.max():
         return Model(bias, {})
     flat = np.concatenate(texts)
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
     names, columns, seen = np.unique(flat, return_inverse=True, return_counts=True)
     toxic = np.bincount(columns, labels[rows], len(names))
     expected = seen * labels.mean()
@@ -112,7 +112,7 @@ def fit(
     return Model(bias, {int(n): float(w) for n, w in zip(names[chosen], weights, strict=True) if w})
 
 
-def train(texts: DataFrame, most_rows: int = 12_000, **settings: float) -> Model:
+def train(texts: DataFrame, most_rows: int = 6_000, **settings: float) -> Model:
     """Fit a model on ``text, toxic`` rows with a label of 0 or 1.
 
     More than ``most_rows`` rows are thinned evenly by a hash of the text, which
@@ -122,14 +122,14 @@ def train(texts: DataFrame, most_rows: int = 12_000, **settings: float) -> Model
     share = min(1.0, most_rows / max(1, labelled.count()))
     sampled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
-    @F.arrow_udf("struct<own: array<long>, only: array<long>, other: array<long>>")
+    @F.arrow_udf("struct<own: array<int>, only: array<int>, other: array<int>>")
     def prepare(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
             words = set(_WORD.findall((text.as_py() or "").lower()))
             own, other = features(words), features(swapped(words)) if words & _SWAPS.keys() else None
             out.append({"own": list(own), "only": list(own - other) if other else [], "other": list(other - own) if other else []})
-        return pa.array(out, pa.struct([(name, pa.list_(pa.int64())) for name in ("own", "only", "other")]))
+        return pa.array(out, pa.struct([(name, pa.list_(pa.int32())) for name in ("own", "only", "other")]))
 
     rows = sampled.select("toxic", prepare("text").alias("found")).select("toxic", "found.*").toArrow()
     lists = {name: [x.values.to_numpy() for chunk in rows[name].chunks for x in chunk] for name in ("own", "only", "other")}
