@@ -151,8 +151,11 @@ def densities(page: PageReader) -> tuple[list[float], list[float]]:
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block in page order; empty for null, empty or textless pages."""
-    page = PageReader()
-    page.feed(html or "")
+    page, html = PageReader(), html or ""
+    last = html.rfind("<")
+    if last > html.rfind(">") and re.match(r"<[a-zA-Z/!]", html[last : last + 2]):
+        html = html[:last]  # the page broke off inside a tag
+    page.feed(html)
     page.close()
     density, total = densities(page)
     best = max(range(len(total)), key=lambda node: (total[node] or density[node] * 0.5, -node))

@@ -66,7 +66,8 @@ def encoded(text: Column, definition: str) -> Column:
                 if len(cache) > CACHED_WORDS:
                     cache.clear()
                     unknown = set(words)
-                closed = {word for word in unknown if word[-1:] in (".", ",") and word[:-1].isalpha()}
+                # Letters from U+0590 on may end in a mark once they are normalised, and marks join punctuation.
+                closed = {word for word in unknown if word[-1:] in (".", ",") and word[:-1].isalpha() and word[-2] < "\u0590"}
                 new = list((unknown - closed | {word[:-1] for word in closed} | {".", ","}).difference(cache))
                 for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                     cache[word] = np.array(found.ids, "<i4").tobytes()

@@ -72,7 +72,7 @@ def fit(
     single label the score is that label's share.
     """
     count = max(1, len(labels))
-    share = (float(labels.sum()) + 0.5) / (count + 1)
+    share = (float(labels.sum()) + 0.5) / (len(labels) + 1)
     bias = float(np.log(share / (1 - share)))
     if not len(labels) or labels.min() == labels.max():
         return Model(bias, {})
@@ -94,22 +94,36 @@ def fit(
     pairs = [(known[int(f)], i, sign) for i, sides in enumerate(differences) for sign, side in zip((1.0, -1.0), sides, strict=True) for f in side if int(f) in known]
     where, which, signs = (np.array(x) for x in zip(*pairs, strict=True)) if pairs else (np.empty(0, int), np.empty(0, int), np.empty(0))
 
-    weights, ahead, pace = np.zeros(len(chosen)), np.zeros(len(chosen)), 1.0
-    widest = np.bincount(rows, minlength=len(texts)).max() + 1
-    rate = 1 / (0.25 * np.sqrt(widest) * 2 + (2 * counterfactual * 2 * widest / max(1, len(differences)) if len(where) else 0))
+    # The last weight is the bias: every text has it, and it may always differ from 0.
+    size = len(chosen) + 1
+    rows, columns = np.r_[rows, np.arange(len(texts))], np.r_[columns, np.full(len(texts), size - 1)]
+    free = np.r_[np.ones(size - 1), 0.0]
+
+    def sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        apart = np.bincount(which, signs * values[where], len(differences)) if len(where) else np.zeros(1)
+        return np.bincount(rows, values[columns], len(texts)), apart
+
+    def slopes(of_texts: np.ndarray, of_pairs: np.ndarray) -> np.ndarray:
+        out = np.bincount(columns, of_texts[rows], size) / count
+        return out + (2 * counterfactual * np.bincount(where, signs * of_pairs[which], size) / len(differences) if len(where) else 0)
+
+    steepest = np.ones(size)
+    for _ in range(20):
+        steepest /= np.linalg.norm(steepest)
+        own, apart = sums(steepest)
+        steepest = slopes(own / 4, apart)
+    rate = 0.9 / np.linalg.norm(steepest)
+
+    weights, pace = np.r_[np.zeros(size - 1), bias], 1.0
+    ahead = weights
     for _ in range(steps):
-        scores = 1 / (1 + np.exp(-np.clip(bias + np.bincount(rows, ahead[columns], len(texts)), -40, 40)))
-        slope = np.bincount(columns, (scores - labels)[rows], len(chosen)) / count
-        if len(where):
-            apart = np.bincount(which, signs * ahead[where], len(differences))
-            slope += 2 * counterfactual * np.bincount(where, signs * apart[which], len(chosen)) / len(differences)
-        bias -= 4 * rate * float((scores - labels).mean())
-        moved = ahead - 10 * rate * slope if not len(where) else ahead - rate * slope
-        stepped = np.sign(moved) * np.maximum(np.abs(moved) - 10 * rate * sparsity, 0)
+        own, apart = sums(ahead)
+        moved = ahead - rate * slopes(1 / (1 + np.exp(-np.clip(own, -40, 40))) - labels, apart)
+        stepped = np.sign(moved) * np.maximum(np.abs(moved) - rate * sparsity * free, 0)
         faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
         ahead = stepped + (pace - 1) / faster * (stepped - weights)
         weights, pace = stepped, faster
-    return Model(bias, {int(n): float(w) for n, w in zip(names[chosen], weights, strict=True) if w})
+    return Model(float(weights[-1]), {int(n): float(w) for n, w in zip(names[chosen], weights[:-1], strict=True) if w})
 
 
 def train(texts: DataFrame, most_rows: int = 6_000, **settings: float) -> Model:
