@@ -73,7 +73,10 @@ WEIGHTS_SCHEMA = T.StructType(
 
 
 def load_params(weights: DataFrame, versions: list[str] | None = None) -> dict[str, dict[str, np.ndarray]]:
-    """Tensors of the given versions (all when None), checked to be small enough to broadcast."""
+    """Tensors of the given versions (all when None), checked to be complete and small enough to broadcast.
+
+    Versions without any stored tensor are left out; :func:`stored_params` insists on them.
+    """
     chosen = weights if versions is None else weights.where(F.col("model_version").isin(list(versions)))
     total = chosen.agg(F.sum(F.size("values")).alias("n")).first()["n"] or 0
     if total > MAX_BROADCAST_VALUES:
@@ -82,7 +85,19 @@ def load_params(weights: DataFrame, versions: list[str] | None = None) -> dict[s
     for row in chosen.select("model_version", "name", "shape", "values").collect():
         arr = np.asarray(row["values"], dtype=np.float64).reshape([int(s) for s in row["shape"]])
         params.setdefault(row["model_version"], {})[row["name"]] = arr
-    return {v: p for v, p in params.items() if all(n in p for n in TENSOR_NAMES)}
+    partial = sorted(v for v, p in params.items() if any(n not in p for n in TENSOR_NAMES))
+    if partial:
+        raise ValueError(f"stored weights of version(s) {partial} lack tensors")
+    return params
+
+
+def stored_params(weights: DataFrame, versions: list[str]) -> dict[str, dict[str, np.ndarray]]:
+    """Tensors of the given versions; fails when one of them has none."""
+    params = load_params(weights, versions)
+    missing = [v for v in versions if v not in params]
+    if missing:
+        raise ValueError(f"no weights stored for version(s) {missing}")
+    return params
 
 
 def score_windows(
@@ -115,7 +130,7 @@ def score_windows(
         ver = version.to_numpy()
         for v in pd.unique(ver):
             if v not in nets:
-                continue
+                raise ValueError(f"no weights given for version {v!r}")
             idx = np.nonzero(ver == v)[0]
             pred = predict(nets[v], z[idx])
             out[idx] = pred * d[idx] + lo_v[idx] if unscale else pred

@@ -41,7 +41,7 @@ def forecast_cycle(
     fitted.write.mode("append").parquet(ts.path("scalers"))
     counts.append(("fit_scalers", fitted.count()))
     scalers = ts.read("scalers")
-    params = models.load_params(ts.read("weights"), [model_version])
+    params = models.stored_params(ts.read("weights"), [model_version])
 
     w = windows.with_windows(cur).where((F.col("position") >= windows.SEQ_LEN) & F.col("complete"))
     w = w.select("series_id", "ts", "features")

@@ -24,12 +24,8 @@ BATCH = 32
 
 
 def _params(spark: SparkSession, folder: str, versions: list[str] | None = None):
-    params = models.load_params(read_table(spark, folder, "weights"), versions)
-    if versions is not None:
-        missing = [v for v in versions if v not in params]
-        if missing:
-            raise ValueError(f"no complete weights stored for version(s) {missing}")
-    return params
+    weights = read_table(spark, folder, "weights")
+    return models.load_params(weights) if versions is None else models.stored_params(weights, versions)
 
 
 def _scored(spark, cur, scalers, rows: DataFrame, params, unscale: bool = True) -> DataFrame:

@@ -93,9 +93,7 @@ class TableStore:
         """
         new_rows = stage(new_rows, self.staging(f"{name}-input"))
         if self.has(name):
-            existing = self.spark.read.parquet(self.path(name))
-            months = with_month(new_rows, ts_col).select(PARTITION_COLUMN).distinct()
-            touched = existing.join(months, PARTITION_COLUMN, "left_semi").drop(PARTITION_COLUMN)
+            touched = self.touched_rows(name, new_rows, ts_col)
         elif self.in_source(name):
             touched = self.read(name)
         else:
@@ -105,6 +103,24 @@ class TableStore:
         overwrite_partitions(self.spark, merged, self.path(name), ts_col)
         return merged
 
+    def touched_rows(self, name: str, keys: DataFrame, ts_col: str = "ts") -> DataFrame | None:
+        """Rows of table ``name`` in the months that ``keys`` (with a ``ts_col``) touch, or None if absent.
+
+        The months are listed first, so the scan reads only their partitions.
+        """
+        if not self.has(name):
+            return None
+        months = [r[0] for r in with_month(keys, ts_col).select(PARTITION_COLUMN).distinct().collect()]
+        existing = self.spark.read.parquet(self.path(name))
+        return existing.where(F.col(PARTITION_COLUMN).isin(months)).drop(PARTITION_COLUMN)
+
+    def replace_version(self, name: str, rows: DataFrame, model_version: str) -> None:
+        """Put ``rows`` in place of a model version's rows in a table without months; other versions stay."""
+        if self.has(name) or self.in_source(name):
+            others = self.read(name).where(~F.col("model_version").eqNullSafe(model_version))
+            rows = others.unionByName(rows.select(others.columns))
+        stage(rows, self.staging(name)).write.mode("overwrite").parquet(self.path(name))
+
     def append(self, name: str, rows: DataFrame, ts_col: str = "ts") -> None:
         if not self.has(name):
             base = self.read(name)
@@ -160,11 +176,3 @@ class EpochStore(TableStore):
         else:
             overwrite_partitions(self.spark, rows, self.path(name), ts_col)
         _touch(self.spark, self._marker(name, epoch))
-
-    def touched_rows(self, name: str, keys: DataFrame, ts_col: str = "ts") -> DataFrame | None:
-        """Rows of table ``name`` in the months that ``keys`` (with a ``ts_col``) touch, or None if absent."""
-        if not self.has(name):
-            return None
-        existing = self.spark.read.parquet(self.path(name))
-        months = with_month(keys, ts_col).select(PARTITION_COLUMN).distinct()
-        return existing.join(months, PARTITION_COLUMN, "left_semi").drop(PARTITION_COLUMN)

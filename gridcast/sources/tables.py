@@ -6,9 +6,6 @@ are lazy, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.session import pin_utc
@@ -29,11 +26,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether a table's files exist, through the Hadoop file system of the session."""
-    path = table_path(folder, name)
-    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path) is None:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
