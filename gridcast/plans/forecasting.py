@@ -9,6 +9,8 @@ forecasts table by key and score them into metrics.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,15 +18,15 @@ from gridcast.functions.current import CURRENT_READINGS_SQL, current_forecasts,
 from gridcast.operators import evaluation, merges, models, ordered, scaling, series, windows
 from gridcast.session import pin_utc
 from gridcast.sources.store import stage
-from gridcast.sources.tables import read_table
+from gridcast.sources.tables import read_table, reader
 from gridcast.plans.tables import AS_OF, open_store
 
 SEQ_LEN = windows.SEQ_LEN
 BATCH = 32
 
 
-def _params(spark: SparkSession, folder: str, versions: list[str] | None = None):
-    weights = read_table(spark, folder, "weights")
+def _params(spark: SparkSession, folder: str, versions: list[str] | None = None, read: Callable[[str], DataFrame] | None = None):
+    weights = (read or reader(spark, folder))("weights")
     return models.load_params(weights) if versions is None else models.stored_params(weights, versions)
 
 
@@ -81,15 +83,19 @@ def newest_window_forecasts(
 
 
 def next_forecasts(
-    spark: SparkSession, folder: str, model_version: str = "v1", as_of: str = AS_OF, length: int = SEQ_LEN
+    spark: SparkSession,
+    folder: str,
+    model_version: str = "v1",
+    as_of: str = AS_OF,
+    length: int = SEQ_LEN,
+    read: Callable[[str], DataFrame] | None = None,
 ) -> DataFrame:
     """One next-hour forecast per series from its newest ``length`` current readings at ``as_of``."""
     pin_utc(spark)
-    cur = current_readings(read_table(spark, folder, "readings")).where(
-        F.col("ts") <= F.lit(as_of).cast("timestamp")
-    )
-    params = _params(spark, folder, [model_version])
-    fc = newest_window_forecasts(spark, cur, read_table(spark, folder, "scalers"), params, length)
+    read = read or reader(spark, folder)
+    cur = current_readings(read("readings")).where(F.col("ts") <= F.lit(as_of).cast("timestamp"))
+    params = _params(spark, folder, [model_version], read)
+    fc = newest_window_forecasts(spark, cur, read("scalers"), params, length)
     return merges.forecast_rows(fc.select("series_id", "ts", "yhat"), model_version, as_of)
 
 
@@ -98,7 +104,7 @@ def forecast_next(
 ) -> DataFrame:
     """Live hourly forecast: forecast the next hour, upsert it and add its pending metrics row."""
     ts = open_store(spark, folder, store, "forecast_next")
-    rows = stage(next_forecasts(spark, folder, model_version, as_of), ts.staging("next"))
+    rows = stage(next_forecasts(spark, folder, model_version, as_of, read=ts.read), ts.staging("next"))
     ts.merge("forecasts", rows, lambda old, new: merges.merge_forecasts(old.unionByName(new, allowMissingColumns=True)))
     pending = stage(merges.pending_rows(rows, ts.read("metrics"), as_of), ts.staging("pending"))
     ts.append("metrics", pending, "evaluation_ts")
@@ -112,22 +118,22 @@ def backfill_rows(
     as_of: str = AS_OF,
     only_missing: bool = False,
     length: int = SEQ_LEN,
-    existing: DataFrame | None = None,
+    read: Callable[[str], DataFrame] | None = None,
 ) -> DataFrame:
     """One-step forecasts for every row with a complete previous window.
 
     With ``only_missing``, targets that already have a horizon-1 forecast of
-    the version in ``existing`` (default: the folder's forecasts) are skipped.
+    the version are skipped. ``read`` gives the tables, by default the folder's.
     """
     pin_utc(spark)
-    cur = current_readings(read_table(spark, folder, "readings"))
+    read = read or reader(spark, folder)
+    cur = current_readings(read("readings"))
     w = windows.with_windows(cur, length).where((F.col("position") >= length) & F.col("complete"))
     w = w.select("series_id", "ts", "features")
     if only_missing:
-        known = existing if existing is not None else read_table(spark, folder, "forecasts")
-        w = w.join(stored_targets(known, model_version), ["series_id", "ts"], "left_anti")
-    params = _params(spark, folder, [model_version])
-    scored = _scored(spark, cur, read_table(spark, folder, "scalers"), w, params)
+        w = w.join(stored_targets(read("forecasts"), model_version), ["series_id", "ts"], "left_anti")
+    params = _params(spark, folder, [model_version], read)
+    scored = _scored(spark, cur, read("scalers"), w, params)
     return merges.forecast_rows(scored.select("series_id", "ts", "yhat"), model_version, as_of)
 
 
@@ -154,11 +160,11 @@ def backfill_forecasts(
     """
     ts = open_store(spark, folder, store, "backfill_forecasts")
     rows = stage(
-        backfill_rows(spark, folder, model_version, as_of, only_missing, existing=ts.read("forecasts")),
+        backfill_rows(spark, folder, model_version, as_of, only_missing, read=ts.read),
         ts.staging("backfill"),
     )
     ts.merge("forecasts", rows, lambda old, new: merges.merge_forecasts(old.unionByName(new, allowMissingColumns=True)))
-    cur = current_readings(read_table(spark, folder, "readings"))
+    cur = current_readings(ts.read("readings"))
     windows.window_quality_gate(cur).write.mode("overwrite").parquet(ts.path("backfill_counts"))
     scores = stage(
         merges.point_metric_rows(current_forecasts(ts.read("forecasts")), cur, as_of, model_version, 1, 0),

@@ -8,6 +8,8 @@ leaves the tables as they were.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ from gridcast.functions.current import (
 from gridcast.operators import merges, models, quality, scaling
 from gridcast.session import new_work_dir, pin_utc
 from gridcast.sources.store import TableStore
-from gridcast.sources.tables import JOB_TABLES, read_table, table_exists
+from gridcast.sources.tables import JOB_TABLES, read_table, reader, table_exists
 
 AS_OF = "2025-01-01 00:00:00"
 PERIOD_AS_OF = "2025-01-01 00:30:00"
@@ -163,12 +165,14 @@ def point_scores(
     model_version: str | None = None,
     horizon: int | None = 1,
     delay_minutes: int = 30,
+    read: Callable[[str], DataFrame] | None = None,
 ) -> DataFrame:
     """Point scores of every mature current forecast that has a present actual (not written)."""
     pin_utc(spark)
+    read = read or reader(spark, folder)
     return merges.point_metric_rows(
-        current_forecasts(read_table(spark, folder, "forecasts")),
-        current_readings(read_table(spark, folder, "readings")),
+        current_forecasts(read("forecasts")),
+        current_readings(read("readings")),
         as_of,
         model_version,
         horizon,
@@ -191,7 +195,7 @@ def score_ready(
     changes nothing; corrected actuals overwrite earlier scores.
     """
     ts = open_store(spark, folder, store, "score_ready")
-    scores = _stage(ts, "scores", point_scores(spark, folder, as_of, model_version, horizon, delay_minutes))
+    scores = _stage(ts, "scores", point_scores(spark, folder, as_of, model_version, horizon, delay_minutes, ts.read))
     ts.merge(
         "metrics",
         scores,
@@ -240,15 +244,20 @@ FROM metrics m FULL OUTER JOIN s
 """
 
 
-def period_evaluation(spark: SparkSession, folder: str, model_version: str = "v1", as_of: str = PERIOD_AS_OF) -> DataFrame:
+def period_evaluation(
+    spark: SparkSession,
+    folder: str,
+    model_version: str = "v1",
+    as_of: str = PERIOD_AS_OF,
+    read: Callable[[str], DataFrame] | None = None,
+) -> DataFrame:
     """Per series: metrics over ``[T - h, T]`` where T, h belong to its most recently generated forecast."""
     from gridcast.operators import evaluation
 
     pin_utc(spark)
-    f = current_forecasts(
-        read_table(spark, folder, "forecasts").where(F.col("model_version") == F.lit(model_version))
-    )
-    r = current_readings(read_table(spark, folder, "readings"))
+    read = read or reader(spark, folder)
+    f = current_forecasts(read("forecasts").where(F.col("model_version") == F.lit(model_version)))
+    r = current_readings(read("readings"))
     latest = f.groupBy("series_id").agg(
         F.max(F.struct(F.col("generated_at").alias("g"), F.col("ts").alias("t"), (-F.col("horizon")).alias("nh"))).alias("w")
     ).select(
@@ -279,7 +288,7 @@ def evaluate_latest(
 ) -> DataFrame:
     """Score each series over the period ending at its latest forecast and append a period row."""
     ts = open_store(spark, folder, store, "evaluate_latest")
-    rows = _stage(ts, "period", period_evaluation(spark, folder, model_version, as_of))
+    rows = _stage(ts, "period", period_evaluation(spark, folder, model_version, as_of, ts.read))
     _append_checked(ts, merges.period_metric_rows(rows, as_of))
     return rows
 

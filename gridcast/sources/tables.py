@@ -6,6 +6,8 @@ are lazy, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.session import pin_utc
@@ -24,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def reader(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
+    """Reads tables of ``folder`` by name, as a store's ``read`` does for the tables of a store."""
+    return lambda name: read_table(spark, folder, name)
+
+
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether a table's files exist, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm

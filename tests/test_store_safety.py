@@ -8,6 +8,7 @@ import pytest
 
 from gridcast.functions import recurrent
 from gridcast.operators import models
+from gridcast.plans import forecasting, tables
 from gridcast.plans.cycle import forecast_cycle
 from gridcast.session import new_work_dir
 from gridcast.sources.files import parse_market_csv
@@ -57,3 +58,15 @@ def test_second_merge_reads_only_touched_months(spark):
 def test_market_values_keep_all_decimals(spark):
     line = spark.createDataFrame([("exports/a_20240101.csv", 2, "01.01.2024;00:00;1.234,123456")], "file_name string, line_no bigint, line string")
     assert parse_market_csv(line).first().value == 1234.123456
+
+
+def test_jobs_see_series_added_to_the_store(spark, sf0001):
+    """A series that only the store holds is forecast and scored by the jobs on that store."""
+    store = TableStore(spark, sf0001, new_work_dir(spark, "added-series"))
+    start = dt.datetime(2024, 12, 1)
+    rows = [("added", start + dt.timedelta(hours=i), 100.0 + i % 24, start, start) for i in range(60)]
+    new = spark.createDataFrame(rows, "series_id string, ts timestamp, value double, created_at timestamp_ntz, updated_at timestamp_ntz")
+    store.merge("readings", new, lambda old, more: old.unionByName(more.select(old.columns)))
+    assert forecasting.forecast_next(spark, sf0001, store=store.store).where("series_id = 'added'").count() == 1
+    assert forecasting.backfill_forecasts(spark, sf0001, store=store.store).where("series_id = 'added'").count() == 36
+    assert tables.score_ready(spark, sf0001, store=store.store).where("series_id = 'added'").count() == 36
