@@ -27,7 +27,7 @@ LETTER, NUMBER, SIGN, BLANK, SPACE, SHORT, LONG, END = range(8)
 OUTSIDE, IN_LETTERS, IN_NUMBERS, IN_SIGNS, AFTER_BLANK, AFTER_SPACE, ONE_MORE, TWO_MORE, ENDED = range(9)
 UNICODE_SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 CHUNK_CHARS = 1 << 19
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 LONG_PIECE = 64
 #: Times LONG_PIECE bytes, it must stay below 2**24.
 MERGED_AT_ONCE = 100_000

@@ -12,6 +12,7 @@ stream, the document index where each document does.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +27,7 @@ from gridcast.sources.store import stage
 
 END_ID = 1
 CHUNK_IDS = 1 << 16
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 PACKED = "part int, chunk int, n_ids long, planes array<binary>, place long, doc_id long, n_tokens long"
 
 
@@ -38,11 +39,14 @@ def read_tokenizer(path: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str):
-    from tokenizers import Tokenizer
+    """The tokenizer, the same without steps that leave plain lower-case letters alone, and a cache."""
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, light = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    light.normalizer = normalizers.Sequence([])
+    light.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return tokenizer, light, {}
 
 
 def encoded(text: Column, definition: str) -> Column:
@@ -54,7 +58,8 @@ def encoded(text: Column, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, cache = _encoder(definition)
+        tokenizer, light, cache = _encoder(definition)
+        model = light.model
         parts, sizes = [], []
         for text in texts:
             whole = text.as_py() or ""
@@ -68,9 +73,15 @@ def encoded(text: Column, definition: str) -> Column:
                     unknown = set(words)
                 # Letters from U+0590 on may end in a mark once they are normalised, and marks join punctuation.
                 closed = {word for word in unknown if word[-1:] in (".", ",") and word[:-1].isalpha() and word[-2] < "\u0590"}
-                new = list((unknown - closed | {word[:-1] for word in closed} | {".", ","}).difference(cache))
-                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    cache[word] = np.array(found.ids, "<i4").tobytes()
+                new = (unknown - closed | {word[:-1] for word in closed} | {".", ","}).difference(cache)
+                # Latin letters in lower case are one piece that no normalisation changes.
+                latin = {word for word in new if word.isalpha() and max(word) < "\u0250" and word == word.lower()}
+                plain = {word for word in latin if word.isascii()}
+                for word in plain:
+                    cache[word] = array("i", [token.id for token in model.tokenize(word)]).tobytes()
+                for encoder, some in ((light, list(latin - plain)), (tokenizer, list(new - latin))):
+                    for word, found in zip(some, encoder.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                        cache[word] = array("i", found.ids).tobytes()
                 for word in closed:
                     cache[word] = cache[word[:-1]] + cache[word[-1]]
             ids = b"".join(map(cache.__getitem__, words))
