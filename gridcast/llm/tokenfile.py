@@ -20,14 +20,18 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.sources.store import stage
 
 END_ID = 1
 CHUNK_IDS = 1 << 16
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+#: Latin letters come before this code point.
+LATIN_END = 0x250
+#: Marks that end a word and are encoded apart from its letters.
+CLOSING = ".,;:!?#*$%&|<>"
 PACKED = "part int, chunk int, n_ids long, planes array<binary>, place long, doc_id long, n_tokens long"
 
 
@@ -39,58 +43,54 @@ def read_tokenizer(path: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str):
-    """The tokenizer, the same without steps that leave plain lower-case letters alone, and a cache."""
-    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    """The tokenizer, its model, how the model spells Latin letters, and a cache of encoded words."""
+    from tokenizers import Tokenizer, pre_tokenizers
 
-    tokenizer, light = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    light.normalizer = normalizers.Sequence([])
-    light.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    return tokenizer, light, {}
+    spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    spelling = {code: spelled.pre_tokenize_str(chr(code))[0][0] for code in range(0x80, LATIN_END)}
+    return tokenizer, tokenizer.model, spelling, {}
 
 
-def encoded(text: Column, definition: str) -> Column:
-    """Ids of each whole text without special tokens; null and empty texts have none.
+def encoded_text(text: str | None, definition: str) -> np.ndarray:
+    """Ids of a whole text without special tokens; null and empty texts have none.
 
     The tokenizer lower-cases, drops white space, never joins anything across it
     and cuts punctuation off letters, so each word is encoded once, then looked up.
     """
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, light, cache = _encoder(definition)
-        model = light.model
-        parts, sizes = [], []
-        for text in texts:
-            whole = text.as_py() or ""
-            if "Σ" not in whole:  # its lower case depends on what follows
-                whole = whole.lower()
-            words = whole.replace("\n", " ").split(" ")
-            unknown = set(words).difference(cache)
-            if unknown:
-                if len(cache) > CACHED_WORDS:
-                    cache.clear()
-                    unknown = set(words)
-                # Letters from U+0590 on may end in a mark once they are normalised, and marks join punctuation.
-                closed = {word for word in unknown if word[-1:] in (".", ",") and word[:-1].isalpha() and word[-2] < "\u0590"}
-                new = (unknown - closed | {word[:-1] for word in closed} | {".", ","}).difference(cache)
-                # Latin letters in lower case are one piece that no normalisation changes.
-                latin = {word for word in new if word.isalpha() and max(word) < "\u0250" and word == word.lower()}
-                plain = {word for word in latin if word.isascii()}
-                for word in plain:
-                    cache[word] = array("i", [token.id for token in model.tokenize(word)]).tobytes()
-                for encoder, some in ((light, list(latin - plain)), (tokenizer, list(new - latin))):
-                    for word, found in zip(some, encoder.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                        cache[word] = array("i", found.ids).tobytes()
-                for word in closed:
-                    cache[word] = cache[word[:-1]] + cache[word[-1]]
-            ids = b"".join(map(cache.__getitem__, words))
-            parts.append(ids)
-            sizes.append(len(ids) // 4)
-        bounds = np.r_[0, np.cumsum(sizes)].astype(np.int32) if sizes else np.zeros(1, np.int32)
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(parts), "<i4"))
-
-    return encode(text)
+    tokenizer, model, spelling, cache = _encoder(definition)
+    whole = text or ""
+    if "Σ" not in whole and "İ" not in whole:  # their lower case depends on, or joins, what follows
+        whole = whole.lower()
+    words = whole.replace("\n", " ").split(" ")
+    unknown = set(words).difference(cache)
+    if unknown:
+        if len(cache) > CACHED_WORDS:
+            cache.clear()
+            unknown = set(words)
+        closed, new = [], set()
+        for word in unknown:
+            letters = word.rstrip(CLOSING)
+            # Letters from U+0590 on may end in a mark once they are normalised, and marks join punctuation.
+            if len(letters) < len(word) and letters.isalpha() and letters[-1] < "\u0590" and letters[-1] != "İ":
+                closed.append((word, letters, word[len(letters) :]))
+                new.update(closed[-1][1:])
+            else:
+                new.add(word)
+        rest = []
+        for word in new.difference(cache):
+            # Latin letters in lower case are one piece that no normalisation changes.
+            if word.isalpha() and (word.isascii() or max(word) < chr(LATIN_END)) and word == word.lower():
+                cache[word] = array("i", [token.id for token in model.tokenize(word.translate(spelling))]).tobytes()
+            else:
+                rest.append(word)
+        if rest:
+            for word, found in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+                cache[word] = array("i", found.ids).tobytes()
+        for word, letters, mark in closed:
+            cache[word] = cache[letters] + cache[mark]
+    return np.frombuffer(b"".join(map(cache.__getitem__, words)), "<i4")
 
 
 def pack(ids: np.ndarray) -> list[bytes]:
@@ -108,8 +108,8 @@ def unpack(planes: list[bytes]) -> np.ndarray:
 def write_ids(documents: DataFrame, definition: str, folder: str) -> None:
     """Write the ids of ``doc_id, text`` as chunks, with an end id after every document, and both indexes.
 
-    Texts are range-partitioned by ``doc_id`` before they are encoded; each part
-    packs its own stretch of the stream, holding one chunk at a time.
+    Texts are range-partitioned by ``doc_id``; each part encodes and packs its own
+    stretch of the stream in one pass, holding one chunk at a time.
     """
     row = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("n_ids", pa.int64()), ("planes", pa.list_(pa.binary())), ("place", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -122,9 +122,9 @@ def write_ids(documents: DataFrame, definition: str, folder: str) -> None:
 
         for batch in batches:
             rows = []
-            for where, doc_id, ids in zip(*(batch.column(c) for c in ("part", "doc_id", "ids")), strict=True):
+            for where, doc_id, text in zip(*(batch.column(c) for c in ("part", "doc_id", "text")), strict=True):
                 part = where.as_py()
-                own = np.append(ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32), END_ID)
+                own = np.append(encoded_text(text.as_py(), definition), np.int32(END_ID))
                 rows.append({"part": part, "place": place, "doc_id": doc_id.as_py(), "n_tokens": len(own)})
                 place += 1
                 held.append(own)
@@ -139,7 +139,7 @@ def write_ids(documents: DataFrame, definition: str, folder: str) -> None:
             yield pa.RecordBatch.from_pylist([packed(np.concatenate(held))], row)
 
     spread = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    spread = spread.select(F.spark_partition_id().alias("part"), "doc_id", encoded(F.col("text"), definition).alias("ids"))
+    spread = spread.select(F.spark_partition_id().alias("part"), "doc_id", "text")
     made = stage(spread.mapInArrow(write, PACKED), f"{folder}/chunks")
     for name, size in (("chunk", "n_ids"), ("place", "n_tokens")):
         index = made.where(F.col(name).isNotNull()).select("part", name, *(["doc_id"] if name == "place" else []), size)

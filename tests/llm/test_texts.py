@@ -254,6 +254,18 @@ def test_token_files_round_trip(spark, documents, texts, monkeypatch):
     assert found == expected
 
 
+def test_cached_words_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    definition = tokenfile.read_tokenizer()
+    plain = Tokenizer.from_str(definition)
+    plain.encode_special_tokens = True
+    characters, chosen = "aбéßÉİıſΣςσǅʼn'.,;!#&|<> \n\t\u05bf\u0301ªº²½١9-_ﬁ中é", np.random.default_rng(5)
+    for size in chosen.integers(1, 10, 5000):
+        text = "".join(chosen.choice(list(characters), size))
+        assert tokenfile.encoded_text(text, definition).tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, tmp_path):
     spark.createDataFrame([(1, prose(3, 12))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = documents
