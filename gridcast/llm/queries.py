@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +47,8 @@ def token_file_round_trip(spark: SparkSession, folder: str, tokenizer: str | Non
     """Write the token ids of all documents as compressed byte planes and read them back from the files."""
     target = target or new_work_dir(spark, "token-ids")
     tokenfile.write_ids(_table(spark, folder, "documents"), tokenfile.read_tokenizer(tokenizer), target)
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in lists], pa.int64())
-
-    read = tokenfile.read_ids(spark, target)
-    return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    read = tokenfile.read_ids(spark, target, as_bytes=True)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from gridcast.sources.store import stage
 
 END_ID = 1
 CHUNK_IDS = 1 << 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 #: Latin letters come before this code point.
 LATIN_END = 0x250
 #: Marks that end a word and are encoded apart from its letters.
@@ -157,17 +157,18 @@ def _running_starts(index: DataFrame, order: str, size: str) -> DataFrame:
     return index.withColumn("inside", inside).join(F.broadcast(before), "part").withColumn("first", F.col("before") + F.col("inside")).drop("before", "inside")
 
 
-def read_ids(spark: SparkSession, folder: str) -> DataFrame:
+def read_ids(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """Read written ids back: ``doc_id, start, ids``, with ``start`` the number of ids before the document.
 
     Both indexes and the chunks of a part are merged by their place in the
     stream; a task unpacks one chunk after the other and cuts documents off.
+    With ``as_bytes``, ``ids`` is binary: little-endian unsigned 32-bit integers.
     """
     chunks = spark.read.parquet(f"{folder}/chunks").where("planes is not null").select("part", "chunk", "planes")
     chunks = chunks.join(spark.read.parquet(f"{folder}/chunk_index").select("part", "chunk", "first"), ["part", "chunk"])
     documents = spark.read.parquet(f"{folder}/place_index").select("part", "first", "place", "doc_id", "n_tokens")
     rows = chunks.drop("chunk").unionByName(documents, allowMissingColumns=True)
-    out = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.list_(pa.int32()))])
+    out = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary() if as_bytes else pa.list_(pa.int32()))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: deque[tuple[int, int, int]] = deque()
@@ -191,9 +192,12 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
                     sizes.append(size)
                 if waiting:
                     held, at = held[max(0, waiting[0][1] - at) :], max(at, waiting[0][1])
-            flat = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)
-            lists = pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), flat)
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(starts, pa.int64()), lists], schema=out)
+            if as_bytes:
+                found = pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())
+            else:
+                flat = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)
+                found = pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), flat)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(starts, pa.int64()), found], schema=out)
 
     ordered = rows.repartition("part").sortWithinPartitions("part", "first", F.col("planes").isNull(), "place")
-    return ordered.mapInArrow(cut, "doc_id long, start long, ids array<int>")
+    return ordered.mapInArrow(cut, f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}")

@@ -252,6 +252,8 @@ def test_token_files_round_trip(spark, documents, texts, monkeypatch):
         expected[key] = (start, zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert found == expected
+    raw = tokenfile.read_ids(spark, folder, as_bytes=True)
+    assert {r.doc_id: (r.start, r.crc) for r in raw.select("doc_id", "start", F.crc32("ids").alias("crc")).collect()} == expected
 
 
 def test_cached_words_encode_like_whole_texts():
