@@ -326,3 +326,45 @@ def latest_forecast(forecasts: DataFrame) -> DataFrame:
             F.col("w.g").alias("generated_at"),
         )
     )
+
+
+def total_load(errors: DataFrame, current: DataFrame) -> DataFrame:
+    """Sums over all series per hour and version; series with an actual but no forecast are only counted."""
+    sums = errors.groupBy("ts", "model_version").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.sum("y").alias("actual"),
+        F.sum("yhat").alias("forecast"),
+        F.sum("ae").alias("abs_error"),
+    )
+    present = current.where(is_present("value")).groupBy("ts").agg(F.count(F.lit(1)).alias("n_present"))
+    # Every scored series has a present reading, so the difference is the number of series without a forecast.
+    return sums.join(present, "ts").select(
+        "ts", "model_version", "n_series", (F.col("n_present") - F.col("n_series")).alias("n_left_out"), "actual", "forecast", "abs_error"
+    )
+
+
+def forecast_ranges(current_forecasts: DataFrame, readings: DataFrame, errors: DataFrame, coverage: float) -> DataFrame:
+    """Forecasts later than all readings of their series, with the range that ``coverage`` of past errors stayed within.
+
+    Past errors are those of the same series, version and horizon; without any, the bounds are NULL.
+    """
+    newest = readings.groupBy(F.col("series_id").alias("read_id")).agg(F.max("ts").alias("newest"))
+    waiting = current_forecasts.join(newest, F.col("series_id") == F.col("read_id"), "left").where(
+        (F.col("newest").isNull() | (F.col("ts") > F.col("newest"))) & (F.col("yhat").isNull() | ~F.isnan("yhat"))
+    )
+    model = ["series_id", "model_version", "horizon"]
+    group = Window.partitionBy(*model)
+    # An exact decimal share: 0.9 of 10 errors is the ninth, not the tenth.
+    rank = F.ceil(F.lit(str(coverage)).cast("decimal(10,9)") * F.col("n_errors").cast("decimal(18,0)"))
+    widths = (
+        errors.select(*model, "ae", F.row_number().over(group.orderBy("ae")).alias("place"), F.count(F.lit(1)).over(group).alias("n_errors"))
+        .where(F.col("place") == F.greatest(rank, F.lit(1)))
+        .select(*(F.col(c).alias(f"past_{c}") for c in model), "n_errors", F.col("ae").alias("width"))
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"past_{c}")) for c in model]
+    return waiting.join(widths, same, "left").select(
+        "series_id", "ts", "model_version", "horizon", "yhat",
+        F.coalesce("n_errors", F.lit(0)).cast("bigint").alias("n_errors"),
+        (F.col("yhat") - F.col("width")).alias("lower"),
+        (F.col("yhat") + F.col("width")).alias("upper"),
+    )

@@ -396,3 +396,43 @@ SELECT series_id, model_version, week, n_points, mae, mape_pct,
                  / lag(mae) OVER (PARTITION BY series_id, model_version ORDER BY week) END AS mae_change_pct
 FROM w
 """
+
+
+def total_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each version's one-hour forecast of all series added up, beside the total actual of the same series.
+
+    ``n_left_out`` counts series with an actual in that hour but no forecast; they are in neither sum.
+    """
+    return evaluation.total_load(_errors(spark, folder), current_readings(read_table(spark, folder, "readings")))
+
+
+TOTAL_LOAD_SQL = f"""
+WITH p AS ({PAIRS_SQL}), cur AS ({CURRENT_READINGS_SQL})
+SELECT ts, model_version, count(*)::BIGINT AS n_series,
+       (SELECT count(*) FROM cur WHERE cur.ts = p.ts AND value IS NOT NULL AND (isfinite(value) OR isinf(value))
+          AND NOT EXISTS (SELECT 1 FROM p AS q WHERE q.series_id = cur.series_id AND q.ts = cur.ts AND q.horizon = 1
+                          AND q.model_version IS NOT DISTINCT FROM p.model_version))::BIGINT AS n_left_out,
+       sum(y) AS actual, sum(yhat) AS forecast, sum(ae) AS abs_error
+FROM p WHERE horizon = 1 GROUP BY ts, model_version
+"""
+
+
+def forecast_ranges(spark: SparkSession, folder: str, coverage: float = 0.9) -> DataFrame:
+    """A range around every forecast that still waits for its actual, as wide as ``coverage`` of the model's past errors."""
+    readings = read_table(spark, folder, "readings")
+    return evaluation.forecast_ranges(current_forecasts(read_table(spark, folder, "forecasts")), readings, _errors(spark, folder, horizon=None), coverage)
+
+
+FORECAST_RANGES_SQL = f"""
+WITH p AS ({PAIRS_SQL}), f AS ({CURRENT_FORECASTS_SQL}),
+waiting AS (
+  SELECT * FROM f WHERE (yhat IS NULL OR isfinite(yhat) OR isinf(yhat))
+    AND NOT EXISTS (SELECT 1 FROM readings r WHERE r.series_id = f.series_id AND r.ts >= f.ts)),
+past AS (
+  SELECT series_id, model_version, horizon, count(*) AS n, list_sort(list(ae)) AS errors
+  FROM p GROUP BY series_id, model_version, horizon)
+SELECT w.series_id, w.ts, w.model_version, w.horizon, w.yhat, coalesce(n, 0)::BIGINT AS n_errors,
+       w.yhat - errors[(9 * n + 9) // 10] AS lower, w.yhat + errors[(9 * n + 9) // 10] AS upper
+FROM waiting w LEFT JOIN past ON w.series_id = past.series_id
+  AND w.model_version IS NOT DISTINCT FROM past.model_version AND w.horizon IS NOT DISTINCT FROM past.horizon
+"""

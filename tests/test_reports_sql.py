@@ -44,6 +44,8 @@ CASES = [
     (accuracy.latest_forecast, accuracy.LATEST_FORECAST_SQL),
     (accuracy.forecast_bias, accuracy.FORECAST_BIAS_SQL),
     (accuracy.weekly_error_trend, accuracy.WEEKLY_ERROR_TREND_SQL),
+    (accuracy.total_load, accuracy.TOTAL_LOAD_SQL),
+    (accuracy.forecast_ranges, accuracy.FORECAST_RANGES_SQL),
 ]
 
 
