@@ -110,21 +110,14 @@ def latest_readings(current: DataFrame, length: int = 24) -> DataFrame:
 
 def head_tail(current: DataFrame, head: int = 5, tail: int = 24) -> DataFrame:
     """The first ``head`` and last ``tail`` rows per series, each marked; a row in both appears twice."""
-    first = Window.partitionBy("series_id").orderBy("ts")
-    last = Window.partitionBy("series_id").orderBy(F.col("ts").desc())
-    marked = (
-        current.withColumn("rn_first", F.row_number().over(first))
-        .withColumn("rn_last", F.row_number().over(last))
-        .where((F.col("rn_first") <= head) | (F.col("rn_last") <= tail))
-    )
-    parts = F.filter(
-        F.array(
-            F.when(F.col("rn_first") <= head, F.lit("head")),
-            F.when(F.col("rn_last") <= tail, F.lit("tail")),
-        ),
-        lambda p: p.isNotNull(),
-    )
-    return marked.select("series_id", "ts", "value", F.explode(parts).alias("part"))
+    series = Window.partitionBy("series_id")
+
+    def nearest(order: Column, count: int, part: str) -> DataFrame:
+        # A filter on the rank alone lets Spark keep only ``count`` rows per series before the shuffle.
+        ranked = current.withColumn("rank", F.row_number().over(series.orderBy(order)))
+        return ranked.where(F.col("rank") <= count).select("series_id", "ts", "value", F.lit(part).alias("part"))
+
+    return nearest(F.col("ts").asc(), head, "head").unionByName(nearest(F.col("ts").desc(), tail, "tail"))
 
 
 def forecast_times(readings: DataFrame, horizon: int = 1) -> DataFrame:

@@ -38,4 +38,5 @@ def test_relational_jobs_stay_in_the_jvm(spark, sf001):
 
 
 def test_newest_rows_use_a_group_limit(spark, sf001):
-    assert "WindowGroupLimit" in plan_of(reports.latest_readings(spark, sf001))
+    for job in (reports.latest_readings, reports.head_tail):
+        assert "WindowGroupLimit" in plan_of(job(spark, sf001)), job.__name__
