@@ -368,3 +368,28 @@ def forecast_ranges(current_forecasts: DataFrame, readings: DataFrame, errors: D
         (F.col("yhat") - F.col("width")).alias("lower"),
         (F.col("yhat") + F.col("width")).alias("upper"),
     )
+
+
+def error_incidents(errors: DataFrame, limit: float) -> DataFrame:
+    """Unbroken runs of hours with a relative error above ``limit``, and how many versions missed during each."""
+    scored = errors.select("series_id", "ts", "model_version", "ae", "ape", F.coalesce(F.col("ape") > limit, F.lit(False)).alias("bad"))
+    in_time = Window.partitionBy("series_id", "model_version").orderBy("ts")
+    # Hours of one run keep the same distance to their rank among the bad hours.
+    run = F.unix_timestamp("ts") - 3600 * F.row_number().over(in_time)
+    bad = scored.where("bad").select("series_id", "ts", "model_version", "ae", "ape", run.alias("run"))
+    others = scored.select("series_id", "ts", F.col("model_version").alias("other"), F.col("bad").alias("other_bad"))
+    own = F.col("other").eqNullSafe(F.col("model_version"))
+    return (
+        bad.join(others, ["series_id", "ts"])
+        .groupBy("series_id", "model_version", "run")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count_if(own).alias("n_hours"),
+            F.max("ape").alias("max_ape"),
+            F.sum(F.when(own, F.col("ae"))).alias("abs_error"),
+            F.count_distinct("other").alias("n_versions"),
+            F.count_distinct(F.when(F.col("other_bad"), F.col("other"))).alias("n_versions_bad"),
+        )
+        .drop("run")
+    )

@@ -436,3 +436,24 @@ SELECT w.series_id, w.ts, w.model_version, w.horizon, w.yhat, coalesce(n, 0)::BI
 FROM waiting w LEFT JOIN past ON w.series_id = past.series_id
   AND w.model_version IS NOT DISTINCT FROM past.model_version AND w.horizon IS NOT DISTINCT FROM past.horizon
 """
+
+
+def error_incidents(spark: SparkSession, folder: str, limit: float = 0.2) -> DataFrame:
+    """Stretches in which one-hour forecasts went badly wrong, and whether all versions missed or only one."""
+    return evaluation.error_incidents(_errors(spark, folder), limit)
+
+
+ERROR_INCIDENTS_SQL = f"""
+WITH p AS (SELECT * FROM ({PAIRS_SQL}) WHERE horizon = 1),
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w <> INTERVAL 1 HOUR, true) AS opens
+  FROM p WHERE ape > 0.2 WINDOW w AS (PARTITION BY series_id, model_version ORDER BY ts)),
+runs AS (SELECT *, sum(opens::INT) OVER (PARTITION BY series_id, model_version ORDER BY ts) AS run FROM marked),
+found AS (
+  SELECT series_id, model_version, min(ts) AS start_ts, max(ts) AS end_ts, count(*)::BIGINT AS n_hours,
+         max(ape) AS max_ape, sum(ae) AS abs_error
+  FROM runs GROUP BY series_id, model_version, run)
+SELECT f.*, count(DISTINCT p.model_version)::BIGINT AS n_versions,
+       count(DISTINCT p.model_version) FILTER (WHERE p.ape > 0.2)::BIGINT AS n_versions_bad
+FROM found f JOIN p ON p.series_id = f.series_id AND p.ts BETWEEN f.start_ts AND f.end_ts GROUP BY ALL
+"""

@@ -45,6 +45,7 @@ CASES = [
     (accuracy.forecast_bias, accuracy.FORECAST_BIAS_SQL),
     (accuracy.weekly_error_trend, accuracy.WEEKLY_ERROR_TREND_SQL),
     (accuracy.total_load, accuracy.TOTAL_LOAD_SQL),
+    (accuracy.error_incidents, accuracy.ERROR_INCIDENTS_SQL),
     (accuracy.forecast_ranges, accuracy.FORECAST_RANGES_SQL),
 ]
 
