@@ -38,37 +38,52 @@ DROPPED_NAMES = frozenset(
 KEPT = frozenset("html body main article".split())
 #: An element that starts closes an open one of these kinds.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-SCOPES = frozenset("ul ol dl table select body article main section div".split())
+#: Such closing never goes beyond these.
+SCOPES = frozenset("ul ol dl table select body article main section div".split()) | DROPPED
+TABLE = frozenset(["table"])
+#: Anything else ends the head of a page.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+LEFT_OUT = -1
 
 
 class PageReader(HTMLParser):
-    """Element tree of a page as flat lists, with text in page order."""
+    """Element tree of a page as flat lists, with text in page order.
+
+    Unwanted elements are open like all others, so the same tags end them, but
+    have no place in the tree.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags = ["body"]
         self.parents = [0]
         self.open = [0]
-        self.skipped: list[str] = []
+        self.open_tags = ["body"]
         self.texts: list[tuple[int, str]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
+        if self.open[-1] == LEFT_OUT:
+            if tag == "body" or (self.open_tags[-1] == "head" and tag not in HEAD_PARTS):
+                self._close_open("head", ())
+            if tag in BLOCKS and tag != "title":
+                self._close_open("svg", ("foreignobject",))
         if tag in BLOCKS and tag != "body":
             self._close_open("p", ())
-            self._close_open_any(CLOSES.get(tag, ()))
+            for closed in CLOSES.get(tag, ()):
+                self._close_open(closed, TABLE if tag in ("tr", "td", "th") else SCOPES)
         if tag in ("html", "body"):
             return
-        if self._unwanted(tag, attrs):
+        inside = self.open[-1] != LEFT_OUT
+        unwanted = inside and self._unwanted(tag, attrs)
+        if unwanted:
             self._break()
-            if tag not in VOID:
-                self.skipped.append(tag)
-            return
         if tag in VOID:
-            self.texts.append((self.open[-1], "\n" if tag == "hr" else " "))
+            if inside and not unwanted:
+                self.texts.append((self.open[-1], "\n" if tag == "hr" else " "))
+            return
+        self.open_tags.append(tag)
+        if unwanted or not inside:
+            self.open.append(LEFT_OUT)
             return
         self.tags.append(tag)
         self.parents.append(self.open[-1])
@@ -78,46 +93,48 @@ class PageReader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in DROPPED and tag not in VOID:
+            self._close_open(tag, ())
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-            return
         if tag not in ("html", "body"):
             self._close_open(tag, ())
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if self.open_tags[-1] == "head" and data.strip():
+            self._close_open("head", ())
+        if self.open[-1] != LEFT_OUT:
             self.texts.append((self.open[-1], data.replace("\n", " ")))
 
     def _break(self) -> None:
-        self.texts.append((self.open[-1], "\n"))
+        if self.open[-1] != LEFT_OUT:
+            self.texts.append((self.open[-1], "\n"))
 
     def _unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in KEPT:
             return False
-        if tag in DROPPED or (tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open)):
+        if tag in DROPPED or (tag == "header" and not any(t in ("article", "main") for t in self.open_tags)):
             return True
         named = [v for k, v in attrs if v and k in ("class", "id", "role")]
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         return hidden or any(part in DROPPED_NAMES for v in named for part in re.split(r"[\s_-]+", v.lower()))
 
-    def _close_open_any(self, tags: tuple[str, ...]) -> None:
-        for tag in tags:
-            self._close_open(tag, SCOPES)
-
     def _close_open(self, tag: str, scopes) -> None:
-        """Close the innermost open element of that kind, with all inside it, unless one of ``scopes`` is in between."""
+        """Close the innermost open element of that kind, with all inside it, unless one of ``scopes`` is in between.
+
+        The end of a phrase leaves an unwanted block open that began inside it.
+        """
         for depth in range(len(self.open) - 1, 0, -1):
-            found = self.tags[self.open[depth]]
+            found = self.open_tags[depth]
             if found == tag:
-                if any(self.tags[i] in BLOCKS for i in self.open[depth:]):
+                inner = range(depth + 1, len(self.open))
+                if tag not in BLOCKS and self.open[depth] != LEFT_OUT and any(self.open[i] == LEFT_OUT and self.open_tags[i] in BLOCKS for i in inner):
+                    return
+                if any(t in BLOCKS for t in self.open_tags[depth:]):
                     self._break()
-                del self.open[depth:]
+                del self.open[depth:], self.open_tags[depth:]
                 return
-            if found in scopes or (tag == "p" and found in BLOCKS):
+            if found in scopes or (tag == "p" and (found in BLOCKS or found in DROPPED)):
                 return
 
 

@@ -124,6 +124,19 @@ def test_page_text_without_surroundings():
     assert [pages.main_text(x) for x in (None, "", "<p", "plain", "<script>x")] == ["", "", "", "plain", ""]
 
 
+def test_unwanted_parts_of_a_page_end_like_all_others():
+    line = "A line of the article that is long enough to say something."
+    for page in (
+        f'<p class="notice">Note<p>{line}',
+        f'<ul><li class="share">Share<li>{line}</ul>',
+        f"<div><svg/><p>{line}</div>",
+        f'<div><p class="share">Share</div><p>{line}',
+        f"<head><title>Site</title><p>{line}",
+        f"<div><p>{line}<button><div>Go</div></button></p></div>",
+    ):
+        assert pages.main_text(page) == line, page
+
+
 def brute_components(texts: dict[int, str | None]) -> dict[int, int]:
     sets = {}
     for key, text in texts.items():
