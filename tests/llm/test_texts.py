@@ -137,6 +137,20 @@ def test_unwanted_parts_of_a_page_end_like_all_others():
         assert pages.main_text(page) == line, page
 
 
+def test_wrappers_of_an_article_are_not_taken_for_surroundings():
+    line = "A line of the article that is long enough to say something."
+    post, side = f"<div><p>{line}</p><p>{line}</p></div>", '<div class="sidebar"><p>About us</p></div>'
+    comments = '<div id="comments">' + "<p>I disagree with every single word of this long text!</p>" * 9 + "</div>"
+    for page in (
+        f'<div class="content-sidebar-wrap">{post}{side}</div><div>2020</div>',
+        f'<div class="has-sidebar"><main>{post}</main>{side}</div>{comments}',
+        f'<form id="aspnetForm">{post}<input></form>{side}',
+        f'<article class="share">{post}</article>{comments}',
+        f"{post}{comments}",
+    ):
+        assert pages.main_text(page) == f"{line}\n{line}", page
+
+
 def brute_components(texts: dict[int, str | None]) -> dict[int, int]:
     sets = {}
     for key, text in texts.items():
