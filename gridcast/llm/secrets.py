@@ -1,6 +1,7 @@
 """Leaked credentials in texts, with DataFrame functions only.
 
-Long tokens with digits are candidates. A random forest, trained from labelled
+Candidates are long tokens with digits, and values of any length that are
+assigned to a credential word or quoted after one. A random forest, trained from labelled
 findings, tells credentials from hashes, identifiers and paths by length,
 changes between kinds of characters, coverage by dictionary words, and the words
 and path around the candidate.
@@ -18,8 +19,20 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.frames import free_name
 
-#: At least 20 characters of a token alphabet, one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])[A-Za-z0-9+/_=-]{20,}+"
+CREDENTIAL_WORDS = r"(?i:token(?!s|i)|secret(?!ar)|passw|passphrase|passcode|pwd|_pass(?![a-z])|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|bearer|credential)"
+_NAME = rf"(?<![\w.-])[\w.-]{{0,60}}?{CREDENTIAL_WORDS}[\w.-]{{0,60}}+"
+_ASSIGNED = r"[\"'`\])]{0,2}[ \t]{0,8}(?:=>|:=|={1,3}|:)[ \t]{0,8}(?i:(?:bearer|basic|token)[ \t]+)?"
+_OPENING = r"(?:\"(?=[^\"\n]{1,200}\")|'(?=[^'\n]{1,200}')|`(?=[^`\n]{1,200}`))"
+#: Name and value in a web address, with the name as first group.
+_IN_ADDRESS = rf"((?<=[?&]){_NAME}=)[^\s&#\"'`<>]+"
+#: A value and, as second group, the credential word and all else up to it. Without quotes a value ends at white space.
+_AFTER_WORD = (
+    rf"({_NAME}(?:{_ASSIGNED}(?:{_OPENING}|(?=[^\s\"'`]))|(?:[ \t][ \t\w]{{0,24}})?(?<!\w){_OPENING}))"
+    r"(?:(?<=\")[^\"\n]+|(?<=')[^'\n]+|(?<=`)[^`\n]+|(?<![\"'`])\S*[^\s.,;)\]}\"'`])"
+)
+#: At least 20 characters of a token alphabet, one of them a digit, and padding.
+_LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+CANDIDATE = f"{_IN_ADDRESS}|{_AFTER_WORD}|{_LONG}"
 CONTEXT_CHARS = 40
 MASK = "[SECRET]"
 
@@ -34,8 +47,11 @@ DICTIONARY = (
     "size sort source start static status style submit summary table task template test text theme time title type update upload user "
     "value version video view week width window year"
 ).split()
-CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential)"
 HARMLESS_WORDS = r"(?i)(commit|sha-?[0-9]|md5|hash|checksum|digest|uuid|guid|revision|etag|session.?id|trace|build|version)"
+_PLAIN_WORD = (
+    "element_at(split('required string none true false null optional hidden the your this not empty love that must missing invalid expired "
+    "forgotten reset success river letter garden never always here unknown default input value', ' '), cast(1 + crc32(k) % 31 as int))"
+)
 #: What stands before and after a value, how it is written, and whether it is a credential. All values are made up from checksums.
 PLACES = (
     ('token = "', '"', "sha1(k)", 1),
@@ -44,6 +60,20 @@ PLACES = (
     ("AWS_SECRET_ACCESS_KEY=", "\n", "substr(base64(sha1(k)), 1, 40)", 1),
     ("password='", "'", "substr(base64(md5(k)), 3, 24)", 1),
     ("the key ", " was sent", "concat('sk-', md5(k))", 1),
+    ('password = "', '"', "concat(initcap(substr(translate(sha1(k), '1234567', 'rtlmnop'), 1, 3 + k % 6)), substr('&!@#%^*?', 1 + k % 8, 1), k % 97)", 1),
+    ("db_password: ", "\n", "concat(substr(translate(md5(k), '0123456789', 'ghijklmnop'), 1, 4 + k % 7), k % 997)", 1),
+    ("PASSWORD=", "\n", "concat(substr(base64(sha1(k)), 3, 5 + k % 9), substr('&!@#%^*$', 1 + k % 8, 1), substr(md5(k), 1, 2))", 1),
+    ("pwd='", "'", "substr(translate(sha1(k), '0123456789', 'ghijklmnop'), 1, 6 + k % 14)", 1),
+    ("token=", "&page=2", "translate(substr(base64(sha2(k, 256)), 1, 12 + k % 20), '0123456789', 'ghijKLMNOP')", 1),
+    ('the password is "', '"', "concat(substr(translate(md5(k), '0123456', 'ghijklm'), 1, 5 + k % 6), k % 89)", 1),
+    ('"password": "', '"', f"concat({_PLAIN_WORD}, ' ', reverse({_PLAIN_WORD}), ' ', {_PLAIN_WORD})", 1),
+    ("secret = '", "'", f"concat({_PLAIN_WORD}, if(k % 2 = 0, '', {_PLAIN_WORD}))", 1),
+    ("password: ", " and", _PLAIN_WORD, 0),
+    ("The secret: ", " of", _PLAIN_WORD, 0),
+    ('token type = "', '"', _PLAIN_WORD, 0),
+    ("password = ", "\n", f"concat({_PLAIN_WORD}, substr('.(', 1 + k % 2, 1), {_PLAIN_WORD}, '()')", 0),
+    ("api_key=", "\n", f"concat(substr('$<{{%', 1 + k % 4, 1), upper({_PLAIN_WORD}), '_KEY', substr('}}>}}%', 1 + k % 4, 1))", 0),
+    ('the secret of "', '"', f"concat(initcap({_PLAIN_WORD}), ' ', {_PLAIN_WORD}, ' and ', {_PLAIN_WORD})", 0),
     ("fixed in commit ", " by", "sha1(k)", 0),
     ("sha256: ", "\n", "sha2(k, 256)", 0),
     ("https://example.org/assets/", ".css", "concat('main-', md5(k))", 0),
@@ -64,14 +94,28 @@ def features() -> dict[str, Column]:
         "digits": F.regexp_count("value", F.lit("[0-9]")) / F.length("value"),
         "hexadecimal": F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$"),
         "dictionary": 1 - F.length(F.regexp_replace("value", f"(?i)({'|'.join(DICTIONARY)})", "")) / F.length("value"),
+        "punctuation": F.regexp_count("value", F.lit(r"[^\w\s+/=.-]")) / F.length("value"),
+        "one_word": F.col("value").rlike("^[A-Za-z]?([a-z]+|[A-Z]+)$"),
+        "spaces": F.regexp_count("value", F.lit(r"\s")),
+        "refers": F.col("value").rlike(r"^[$<{%\[]|[(\[]|^[A-Za-z_]+(\.[A-Za-z_]+)+$"),
         "in_path": F.col("value").contains("/") | F.col("before").rlike(r"[/\\.]$|://\S*$") | F.col("after").rlike(r"^([/\\]|\.[a-z])"),
         "assigned": F.col("before").rlike(r"[=:]>?\s*[\"'`]?$"),
+        "quoted_for_word": F.col("before").rlike(rf"{CREDENTIAL_WORDS}\w{{0,4}}[\"'`\])]{{0,2}}\s*[=:]+>?\s*[\"'`]$"),
         "quoted": F.col("before").rlike("[\"'`]$"),
         "credential_words": F.col("before").rlike(CREDENTIAL_WORDS),
         "harmless_words": F.col("before").rlike(HARMLESS_WORDS),
     }
 
 
+def _cut(text: str) -> dict[str, Column]:
+    """The candidate ``values`` of a text and what lies ``between`` them, one part more."""
+    whole, *names = (F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(group)) for group in range(3))
+    names = F.zip_with(*names, lambda a, b: F.concat(a, b))
+    values = F.zip_with(whole, names, lambda found, name: F.substring(found, F.length(name) + 1, F.length(found)))
+    between = F.zip_with(F.split(text, CANDIDATE, -1), names, lambda part, name: F.concat(part, F.coalesce(name, F.lit(""))))
+    return {"values": values, "between": between}
+
+
 def candidates(documents: DataFrame) -> DataFrame:
     """One row per candidate: ``doc_id, number, start, value, before, after``.
 
@@ -79,7 +123,7 @@ def candidates(documents: DataFrame) -> DataFrame:
     value begins. Null and empty texts have none.
     """
     found = documents.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE))
-    found = found.select("doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split("text", CANDIDATE, -1).alias("between"))
+    found = found.select("doc_id", *(column.alias(name) for name, column in _cut("text").items()))
     cut = F.transform("between", lambda part: F.struct(F.length(part).alias("n"), F.right(part, F.lit(CONTEXT_CHARS)).alias("tail"), F.left(part, F.lit(CONTEXT_CHARS)).alias("head")))
     rows = found.select("doc_id", "values", cut.alias("between"))
 
@@ -95,9 +139,12 @@ def candidates(documents: DataFrame) -> DataFrame:
 
     sizes = F.zip_with("values", F.slice("between", 1, F.size("values")), lambda v, b: F.struct(b["n"].alias("gap"), F.length(v).alias("own")))
     rows = rows.withColumn("starts", places(sizes))
-    zipped = F.arrays_zip("values", "starts", F.slice("between", 1, F.size("values")).alias("left"), F.slice("between", 2, F.size("values")).alias("right"))
+    # A value right before belongs to the context too: it may be the name that this one is assigned to.
+    earlier = F.concat(F.array(F.lit("")), F.transform("values", lambda value: F.right(value, F.lit(CONTEXT_CHARS))))
+    left = F.zip_with(F.slice(earlier, 1, F.size("values")), F.slice("between", 1, F.size("values")), lambda v, b: F.right(F.concat(v, b["tail"]), F.lit(CONTEXT_CHARS)))
+    zipped = F.arrays_zip("values", "starts", left.alias("left"), F.slice("between", 2, F.size("values")).alias("right"))
     out = rows.select("doc_id", F.posexplode(zipped).alias("number", "c"))
-    return out.select("doc_id", "number", F.col("c.starts").alias("start"), F.col("c.values").alias("value"), F.col("c.left.tail").alias("before"), F.col("c.right.head").alias("after"))
+    return out.select("doc_id", "number", F.col("c.starts").alias("start"), F.col("c.values").alias("value"), F.col("c.left").alias("before"), F.col("c.right.head").alias("after"))
 
 
 def measured(findings: DataFrame) -> DataFrame:
@@ -142,7 +189,7 @@ def masked(documents: DataFrame, model: PipelineModel) -> DataFrame:
     name = free_name(documents, "secrets")
     secrets = scan(documents, model).where("secret").groupBy("doc_id").agg(F.collect_set("number").alias(name))
     known = documents.join(secrets, "doc_id", "left")
-    values = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    shown = F.transform(values, lambda value, i: F.when(F.array_contains(name, i), F.lit(MASK)).otherwise(value))
-    parts = F.zip_with(F.split("text", CANDIDATE, -1), shown, lambda part, value: F.concat(part, F.coalesce(value, F.lit(""))))
+    cut = _cut("text")
+    shown = F.transform(cut["values"], lambda value, i: F.when(F.array_contains(name, i), F.lit(MASK)).otherwise(value))
+    parts = F.zip_with(cut["between"], shown, lambda part, value: F.concat(part, F.coalesce(value, F.lit(""))))
     return known.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(parts, ""))).select(documents.columns)

@@ -222,6 +222,26 @@ def test_secret_scan_and_mask(spark):
     assert masked[2].text is None and len(masked) == 4
 
 
+def test_short_and_odd_credentials_are_found_by_their_names(spark):
+    # Made-up credentials, and harmless values in the same places.
+    secret = {
+        'password = "{}"': "Tr0ub4dor&3",
+        "DB_PASSWORD={}": "hunter2!",
+        "AWS_S3_SECRET_ACCESS_KEY={}": "wJalrXUt7",
+        'token = "{}"': "QwErTyUiOpAsDfGhJkLzXcVb",
+        "see https://example.org/?token={}&page=2": "abcQWEdefRTYq",
+        "token: {}\n": "YWJjZGVmZ2hpamtsbW5vcHFyc3R1dg==",
+    }
+    harmless = ["Password: required for all users", "password = getpass.getpass()", "api_key=${API_KEY}", 'max_tokens = 512, author: "Jane Doe"']
+    texts = [place.format(value) for place, value in secret.items()] + harmless
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = secrets.train(secrets.starter_findings(spark))
+    found = {(r.doc_id, r.start, r.n_chars) for r in secrets.scan(rows, model).where("secret").collect()}
+    assert found == {(i, place.index("{}"), len(value)) for i, (place, value) in enumerate(secret.items())}
+    masked = [r.text for r in secrets.masked(rows, model).orderBy("doc_id").collect()]
+    assert masked == [place.format(secrets.MASK) for place in secret] + harmless
+
+
 def test_personal_data_patterns_and_repeats():
     """Random strings against the plain patterns; then a number that is repeated without its prefix."""
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
