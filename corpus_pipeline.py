@@ -16,6 +16,10 @@ from gridcast.sources.store import stage
 from gridcast.sources.tables import table_path
 
 
+#: Fewer words than this are no sign that a text was copied from a benchmark.
+LEAST_ITEM_WORDS = 8
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects; null and empty texts are among them."""
     order, found = quality.cheapest_first(docs), free_name(docs, "quality")
@@ -29,8 +33,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of a benchmark item."""
-    items = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    """Drop documents that contain ten consecutive words of a benchmark item, or a whole item of at least ``LEAST_ITEM_WORDS``.
+
+    Shorter items, such as "yes" or "the answer", occur in many texts that have nothing to do with the benchmark.
+    """
+    items = decontaminate.with_words(spark.read.parquet(table_path(sf_dir, "benchmark")), LEAST_ITEM_WORDS)
     hits = free_name(docs, "hits")
     return decontaminate.benchmark_hits(docs, items, hits).where(F.size(F.col(hits)["ranges"]) == 0).select(docs.columns)
 

@@ -31,6 +31,16 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_TO_WORDS).split()
 
 
+def with_words(items: DataFrame, least: int) -> DataFrame:
+    """The items with at least ``least`` words, counted as :func:`words_of` does."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(words_of(text.as_py())) for text in texts], pa.int64())
+
+    return items.where(count("text") >= least)
+
+
 def word_counts(texts: DataFrame, wanted: frozenset[bytes]) -> dict[bytes, int]:
     """How often each wanted word occurs over all texts; words that never occur are left out."""
 

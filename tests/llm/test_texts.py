@@ -323,3 +323,11 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, tmp_
         assert docs.columns == documents.columns
     assert {r.doc_id for r in docs.collect()} == {6, 9}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 2
+
+
+def test_short_benchmark_items_do_not_drop_documents(spark, tmp_path):
+    copied, clean, short = prose(4, 12), prose(5, 60), "stone walks slowly under the old bridge today"
+    items = [(1, copied), (2, " ".join(clean.split()[3:5])), (3, clean.split()[7]), (4, short), (5, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, clean), (2, f"{clean} {copied}"), (3, f"{clean} {short} {clean}")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [1]
