@@ -3,7 +3,7 @@
 Patterns find addresses, numbers and cards in their usual notation. The field
 labels all other tokens with digits or an ``@``: neighbours in the text share
 potentials, and so do tokens with the same digits or letters anywhere in the
-document, so a number that is written once with its prefix and later without it
+document, and numbers that end in the same digits however they are spaced. So a number that is written once with its prefix and later without it
 gets the same label in both places. Messages are passed over this loopy graph
 until the labels of a document settle.
 """
@@ -23,6 +23,8 @@ LABELS = ("none", *KINDS)
 Span = tuple[str, int, int]
 #: How strongly repeated tokens prefer equal labels before any text is seen.
 SAME_LABEL = 3.0
+#: The same for numbers that end in the same digits: so many of them are hardly equal by chance.
+SAME_NUMBER = 6.0
 #: A token with so many digits is a number of its own, others may be parts of one.
 WHOLE_NUMBER = 10
 
@@ -33,6 +35,9 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\s@\d]{0,64}[\d@][^\s]{0,199}")
 _DIGITS = re.compile(r"[0-9]+")
+_NUMBER = re.compile(r"[+(]*[0-9][0-9().+/-]*")
+#: Numbers are alike if they end in so many equal digits; no more than the second figure are compared.
+ALIKE_DIGITS, MOST_DIGITS = 7, 15
 
 
 def passes_luhn(digits: str) -> bool:
@@ -84,8 +89,46 @@ class Tokens:
                 if key in last:
                     self.skips.append((last[key], i))
                 last[key] = i
+        self.alike = self._alike()
         self.features = [self._features(text, i) for i in range(len(self.words))]
 
+    def _alike(self) -> list[tuple[int, int]]:
+        """Links between numbers that end in the same digits, each of one token or of several neighbours, that are not linked yet."""
+        joined, linked = {b for _, b in self.chain}, set(self.skips)
+        digits = ["".join(_DIGITS.findall(word)) if _NUMBER.fullmatch(word) else "" for word in self.words]
+        last: dict[str, tuple[int, str]] = {}
+        found = []
+
+        def parts(end: int, common: int) -> list[int]:
+            """Tokens of the number that ends with token ``end`` that lie in its last ``common`` digits."""
+            first, left = end, common - len(digits[end])
+            while left > 0 and len(digits[first - 1]) <= left:
+                first -= 1
+                left -= len(digits[first])
+            return list(range(first, end + 1))
+
+        for i, own in enumerate(digits):
+            if not own:
+                continue
+            whole, first = own, i
+            while len(whole) < MOST_DIGITS and first in joined and digits[first - 1] and self.words[first][0] != "+":
+                first -= 1
+                whole = digits[first] + whole
+            whole = whole[-MOST_DIGITS:]
+            if len(whole) < ALIKE_DIGITS:
+                continue
+            key = whole[-ALIKE_DIGITS:]
+            if key in last:
+                before, other = last[key]
+                common = next((n for n, (a, b) in enumerate(zip(reversed(whole), reversed(other), strict=False)) if a != b), min(len(whole), len(other)))
+                links = [(before, part) for part in parts(i, common)] + [(part, i) for part in parts(before, common)]
+                for a, b in links:
+                    if a < b and (a, b) not in linked:
+                        linked.add((a, b))
+                        found.append((a, b))
+            last[key] = i, whole
+        return found
+
     def _features(self, text: str, i: int) -> list[str]:
         word = self.words[i]
         shape = re.sub(r"(.)\1+", r"\1+", re.sub(r"[0-9]", "9", re.sub(r"[^\W\d_]", "a", word)))[:24]
@@ -109,7 +152,7 @@ class SkipChain:
     def __init__(self, names: dict[str, int]):
         self.names = names
         self.unary = np.zeros((len(names), len(LABELS)))
-        self.pairs = SAME_LABEL * np.eye(len(LABELS)) * np.array([[[0.0]], [[1.0]]])
+        self.pairs = np.eye(len(LABELS)) * np.array([[[0.0]], [[SAME_LABEL]], [[SAME_NUMBER]]])
         self.prior = self.pairs.copy()
 
     def _known(self, tokens: Tokens) -> list[list[int]]:
@@ -124,7 +167,7 @@ class SkipChain:
                 rows += [count + i] * len(own)
                 columns += own
             labels.append(tokens.labels(pattern_spans(text)))
-            edges += [(count + a, count + b, kind) for kind, links in enumerate((tokens.chain, tokens.skips)) for a, b in links]
+            edges += [(count + a, count + b, kind) for kind, links in enumerate((tokens.chain, tokens.skips, tokens.alike)) for a, b in links]
             count += len(tokens.words)
         if not count:
             return
@@ -153,7 +196,7 @@ class SkipChain:
         """Label probabilities of every token; tokens with a label in ``fixed`` keep it."""
         own = np.array([self.unary[known].sum(0) for known in self._known(tokens)])
         own[fixed > 0] = np.where(np.eye(len(LABELS), dtype=bool)[fixed[fixed > 0]], 0.0, -30.0)
-        edges = [(a, b, kind) for kind, links in enumerate((tokens.chain, tokens.skips)) for a, b in links]
+        edges = [(a, b, kind) for kind, links in enumerate((tokens.chain, tokens.skips, tokens.alike)) for a, b in links]
         belief = own.copy()
         if edges:
             a, b, kind = np.array(edges).T

@@ -259,6 +259,10 @@ def test_personal_data_patterns_and_repeats():
     text = "call +1 (407) 555-7710 now, later 555-7710 again, 12 times"
     base, added = personal.find(text, field)
     assert base == [("phone", 5, 22)] and ("phone", 34, 42) in added and len(added) == 1
+    for first, later in (("+1 (407) 555-7710", "407-555-7710"), ("+14075557710", "407 555 7710"), ("+49 30 1234 5678", "030/12345678")):
+        text = f"call {first} now, later {later} again, 12 times"
+        at = text.index(later, 5 + len(first))
+        assert personal.find(text, field) == ([("phone", 5, 5 + len(first))], [("phone", at, at + len(later))]), text
     assert personal.find("", field) == ([], [])
 
 
