@@ -16,6 +16,8 @@ from gridcast.sources.store import stage
 from gridcast.sources.tables import table_path
 
 
+#: Runs of so many words are compared to find near duplicates.
+SHINGLE_WORDS = 5
 #: Fewer words than this are no sign that a text was copied from a benchmark.
 LEAST_ITEM_WORDS = 8
 
@@ -28,7 +30,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    copies = neardup.near_duplicates(docs).where("not kept").select("doc_id")
+    copies = neardup.near_duplicates(docs, SHINGLE_WORDS).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

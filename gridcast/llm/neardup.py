@@ -57,14 +57,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (mix(low.astype(np.uint64)) >> np.uint64(40)).astype("<u2")
 
 
-def sketched(text: Column) -> Column:
+def sketched(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """``struct<n_shingles, low, high, signature>``: size, 128-bit fingerprint and signature of a text's shingle set."""
 
     @F.arrow_udf("struct<n_shingles: long, low: long, high: long, signature: binary>")
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, lows, highs, signatures = [], [], [], []
         for text in texts:
-            shingles = shingle_set(text.as_py())
+            shingles = shingle_set(text.as_py(), shingle_words)
             sizes.append(len(shingles))
             lows.append(int(shingles.sum().astype(np.int64)))
             highs.append(int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum().astype(np.int64)))
@@ -195,17 +195,17 @@ def links_in_groups(rows: DataFrame, compare: Callable[[list[bytes]], np.ndarray
     return dealt.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(link, EDGE)
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
-    Documents whose sets of four-word shingles overlap by 80 % of their union
+    Documents whose sets of shingles of ``shingle_words`` words overlap by 80 % of their union
     are linked; ``component_id`` is the smallest ``doc_id`` reachable over
     links, and the document with that id is the one kept. Null, empty and
     wordless texts have no shingles and are linked with nothing.
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "near-duplicates")
-    sketches = stage(documents.select("doc_id", sketched(F.col("text")).alias("s")).select("doc_id", "s.*"), f"{folder}/sketches")
+    sketches = stage(documents.select("doc_id", sketched(F.col("text"), shingle_words).alias("s")).select("doc_id", "s.*"), f"{folder}/sketches")
     same = ["n_shingles", "low", "high"]
     classes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("member"), F.min("signature").alias("payload"))
     classes = stage(classes, f"{folder}/classes")
@@ -217,7 +217,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf("binary")
     def full_set(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(t.as_py()).astype("<u8").tobytes() for t in texts], pa.binary())
+        return pa.array([shingle_set(t.as_py(), shingle_words).astype("<u8").tobytes() for t in texts], pa.binary())
 
     sizes = families.groupBy("root").agg(F.count("*").alias("n"))
     members = families.join(sizes, "root").select(F.col("node").alias("member"), F.col("root").alias("group"), "n")

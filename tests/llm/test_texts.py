@@ -335,3 +335,12 @@ def test_short_benchmark_items_do_not_drop_documents(spark, tmp_path):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([(1, clean), (2, f"{clean} {copied}"), (3, f"{clean} {short} {clean}")], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [1]
+
+
+def test_documents_near_the_limit_of_similarity_stay(spark, tmp_path):
+    """Five words of 200 changed: 0.82 of all four-word runs are shared, 0.77 of all five-word runs."""
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"x{i}" if i % 40 == 20 else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words))], "doc_id long, text string")
+    assert {r.doc_id for r in neardup.near_duplicates(docs).where("kept").collect()} == {1}
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()} == {1, 2}
