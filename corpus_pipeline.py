@@ -24,8 +24,7 @@ LEAST_ITEM_WORDS = 8
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects; null and empty texts are among them."""
-    order, found = quality.cheapest_first(docs), free_name(docs, "quality")
-    return docs.withColumn(found, quality.assessed(F.col("text"), order)).where(F.col(found)["kept"]).select(docs.columns)
+    return docs.where(quality.passes(F.col("text"), quality.cheapest_first(docs)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

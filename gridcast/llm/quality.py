@@ -123,9 +123,10 @@ def cheapest_first(texts: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + RULE
 
     def measure(batches):
         for batch in batches:
-            texts = [Text(t) for t in batch.column(0).to_pylist()]
+            values = batch.column(0).to_pylist()
             rows = []
             for i, rule in enumerate(rules):
+                texts = [Text(t) for t in values]  # anew, so that each rule pays for the measures it needs
                 began = time.perf_counter()
                 rejected = sum(map(rule.rejects, texts))
                 rows.append({"rule": i, "seconds": time.perf_counter() - began, "rejected": rejected})
@@ -136,8 +137,23 @@ def cheapest_first(texts: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + RULE
     return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: (-(gain.get(i) or 0.0), i)))
 
 
+def passes(text: Column, order: tuple[Rule, ...] = BASE_RULES + RULES) -> Column:
+    """Whether no rule rejects a whole text; the first that does ends the work on it. Same verdict as ``kept`` of :func:`assessed`."""
+    order += tuple(rule for rule in BASE_RULES if rule not in order)
+
+    @F.arrow_udf("boolean")
+    def judge(texts: pa.Array) -> pa.Array:
+        verdicts = []
+        for value in texts:
+            t = Text(value.as_py())
+            verdicts.append(not any(rule.rejects(t) for rule in order))
+        return pa.array(verdicts, pa.bool_())
+
+    return judge(text)
+
+
 def assessed(text: Column, order: tuple[Rule, ...] = BASE_RULES + RULES) -> Column:
-    """Measures and verdict of each whole text as a struct (see ``MEASURES``).
+    """All measures and the verdict of each whole text as a struct (see ``MEASURES``).
 
     Words are runs of anything but ASCII white space. A null or empty text has
     no words and fails; ``kept`` is false as soon as one rule rejects.

@@ -88,6 +88,18 @@ def test_quality_measures_and_order(documents, texts):
     assert not rows[1].kept and rows[6].kept
 
 
+def test_first_rejection_ends_the_quality_rules(documents):
+    def fail(text):
+        raise AssertionError("asked after a rejection")
+
+    base = quality.BASE_RULES
+    order = (quality.Rule("all", lambda t: True), quality.Rule("never asked", fail))
+    assert not documents.where(quality.passes(F.col("text"), order)).count()
+    both = documents.select(quality.passes(F.col("text"), base + quality.RULES).alias("a"), quality.assessed(F.col("text")).alias("b"))
+    rows = both.collect()
+    assert [r.a for r in rows] == [r.b.kept for r in rows] and {r.a for r in rows} == {True, False}
+
+
 def test_repeated_lines_and_windows():
     found = quality.Text("a b c d e f g h\n" * 3 + "last one")
     assert (found.n_dup_lines, found.n_repeat_words) == (2, 24)
