@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import bpe, decontaminate, neardup, pages, personal, quality, secrets, tokenfile, toxicity
+from gridcast.llm import bpe, decontaminate, neardup, pages, personal, quality, secrets, tokencount, tokenfile, toxicity
 from gridcast.session import new_work_dir
 from gridcast.sources.tables import table_path
 
@@ -78,3 +78,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every token in the documents that could be a credential, and whether it is one."""
     model = secrets.train(secrets.starter_findings(spark))
     return secrets.scan(_table(spark, folder, "documents"), model)
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """How many tokens every document takes, and whether that is more than a model's window of ``limit``."""
+    count = tokencount.token_count(F.col("text"), tokencount.read_definition(tokenizer))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = _table(spark, folder, "documents").select("doc_id", n_bytes.alias("n_bytes"), count.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
