@@ -13,9 +13,13 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import heapq
+import itertools
 import os
+import re
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,8 @@ LONG_PIECE = 64
 #: Times LONG_PIECE bytes, it must stay below 2**24.
 MERGED_AT_ONCE = 100_000
 NO_RANK = 1 << 30
+#: A single blank between other characters starts a piece whatever surrounds it.
+_SEAM = re.compile(r"(?<=\S) (?=\S)")
 
 
 def _next_state(symbol: int, state: int) -> int:
@@ -258,15 +264,20 @@ class Vocabulary:
         closing = np.searchsorted(starts, ends)
         for i in closing.tolist():
             pieces[i] = ""
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
         cache = self.cache
+        if len(cache) > CACHED_PIECES:  # the first pieces met are the most frequent ones
+            kept = dict(itertools.islice(cache.items(), CACHED_PIECES // 2))
+            cache.clear()
+            cache.update(kept)
         cache[""] = b""
         unknown = list(set(pieces).difference(cache))
         for i in range(0, len(unknown), MERGED_AT_ONCE):
             some = unknown[i : i + MERGED_AT_ONCE]
             cache.update(zip(some, self.merge([p.encode("utf-8", "surrogatepass") for p in some]), strict=True))
         parts = list(map(cache.__getitem__, pieces))
+        for piece in unknown:
+            if len(piece) > LONG_PIECE:
+                del cache[piece]
         sizes = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) // 4
         return np.frombuffer(b"".join(parts), "<u4"), np.diff(sizes[closing], prepend=0)
 
@@ -295,6 +306,15 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def stretches(text: str, most: int) -> Iterator[str]:
+    """Cut a text of more than ``most`` characters into stretches that can be encoded apart."""
+    at = 0
+    while len(text) - at > most and (seam := _SEAM.search(text, at + most)):
+        yield text[at : seam.start()]
+        at = seam.start()
+    yield text[at:]
+
+
 def _chunks(texts: list[str]) -> list[list[str]]:
     """Cut a list of texts so that only a single long text exceeds CHUNK_CHARS."""
     out, size = [[]], 0
@@ -350,12 +370,43 @@ def decoded(tokens: Column, ranks_file: bytes) -> Column:
     return decode(tokens)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256 of ids written as little-endian unsigned 32-bit integers, in lowercase hex."""
-    import hashlib
+def round_trip(text: Column, ranks_file: bytes) -> Column:
+    """``struct<n_tokens, ids_sha256, decoded_sha256>``: encode the whole text, decode the ids, and digest both.
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() if x.is_valid else None for x in lists])
+    Ids are digested as little-endian unsigned 32-bit integers. A null or empty
+    text has no ids. Texts pass through in chunks, and long ones in stretches, so a
+    task holds the ids of one chunk only.
+    """
 
-    return digest(ids)
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def check(texts: pa.Array) -> pa.Array:
+        vocabulary = _vocabulary(ranks_file)
+        counts = np.zeros(len(texts), np.int64)
+        digests = [(hashlib.sha256(), hashlib.sha256()) for _ in texts]
+        waiting, owners, size = [], [], 0
+
+        def pass_through() -> None:
+            ids, sizes = vocabulary.encode(waiting)
+            offsets = vocabulary.offsets(ids)
+            spelled, coded = memoryview(vocabulary.decode(ids, offsets)), memoryview(ids.tobytes())
+            ends = np.cumsum(sizes)
+            starts = np.append(offsets, len(spelled))
+            for owner, a, b, first, last in zip(owners, (ends - sizes).tolist(), ends.tolist(), starts[ends - sizes].tolist(), starts[ends].tolist(), strict=True):
+                counts[owner] += b - a
+                digests[owner][0].update(coded[4 * a : 4 * b])
+                digests[owner][1].update(spelled[first:last])
+
+        for i, own in enumerate(texts):
+            for stretch in stretches(own.as_py() or "", CHUNK_CHARS):
+                waiting.append(stretch)
+                owners.append(i)
+                size += len(stretch) + 1
+                if size > CHUNK_CHARS:
+                    pass_through()
+                    waiting, owners, size = [], [], 0
+        if waiting:
+            pass_through()
+        names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+        return pa.StructArray.from_arrays([pa.array(counts), *(pa.array([d[k].hexdigest() for d in digests], pa.string()) for k in (0, 1))], names)
+
+    return check.asNondeterministic()(text)

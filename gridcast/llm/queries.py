@@ -16,14 +16,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; digests of the ids and of the decoded bytes."""
-    ranks_file = bpe.read_ranks(ranks)
-    tokens = _table(spark, folder, "documents").select("doc_id", bpe.encoded(F.col("text"), ranks_file).alias("tokens"))
-    return tokens.select(
-        "doc_id",
-        F.size("tokens.ids").cast("long").alias("n_tokens"),
-        bpe.ids_digest(F.col("tokens.ids")).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("tokens"), ranks_file), 256).alias("decoded_sha256"),
-    )
+    checked = bpe.round_trip(F.col("text"), bpe.read_ranks(ranks))
+    return _table(spark, folder, "documents").select("doc_id", checked.alias("found")).select("doc_id", "found.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

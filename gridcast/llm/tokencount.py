@@ -18,21 +18,18 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridcast.llm.bpe import piece_starts
+from gridcast.llm.bpe import piece_starts, stretches
 
 CHUNK_CHARS = 1 << 19
 #: Pre-tokens of more bytes go through the queue; shorter ones need at most so many rounds.
 LONG_PIECE = 64
 NEVER = np.int32(2**31 - 1)
-#: A single blank between other characters starts a pre-token whatever surrounds it.
-_SEAM = re.compile(r"(?<=\S) (?=\S)")
 
 
 def read_definition(path: str | None = None) -> str:
@@ -196,15 +193,6 @@ def _apart(places: np.ndarray, touching: np.ndarray | None = None) -> np.ndarray
     return places[(number - np.maximum.accumulate(np.where(touching, 0, number))) % 2 == 0]
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """Cut a long text into stretches that can be counted apart."""
-    at = 0
-    while len(text) - at > CHUNK_CHARS and (seam := _SEAM.search(text, at + CHUNK_CHARS)):
-        yield text[at : seam.start()]
-        at = seam.start()
-    yield text[at:]
-
-
 @functools.lru_cache(maxsize=2)
 def _counter(definition: str) -> Counter:
     return Counter(definition)
@@ -228,7 +216,7 @@ def token_count(text: Column, definition: str) -> Column:
             np.add.at(out, owners, counter.count(waiting))
 
         for i, text in enumerate(texts):
-            for stretch in _stretches(text.as_py() or ""):
+            for stretch in stretches(text.as_py() or "", CHUNK_CHARS):
                 waiting.append(stretch)
                 owners.append(i)
                 size += len(stretch) + 1

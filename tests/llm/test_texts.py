@@ -65,6 +65,29 @@ def test_bpe_ids_and_round_trip(documents, texts):
     assert documents.limit(0).select(bpe.encoded(F.col("text"), ranks_file)).count() == 0
 
 
+def test_bpe_round_trip_digests(documents, texts, monkeypatch):
+    """Whole texts and texts cut into many stretches give the digests of ids and bytes."""
+    ranks_file = bpe.read_ranks()
+    ids = {r.doc_id: np.array(r.t.ids, "<u4").tobytes() for r in documents.select("doc_id", bpe.encoded(F.col("text"), ranks_file).alias("t")).collect()}
+    expected = {k: (len(v) // 4, hashlib.sha256(v).hexdigest(), hashlib.sha256((texts[k] or "").encode()).hexdigest()) for k, v in ids.items()}
+    found = documents.select("doc_id", bpe.round_trip(F.col("text"), ranks_file).alias("f")).select("doc_id", "f.*").collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == expected
+    for most in (5, 300):
+        pieces = list(bpe.stretches(texts[9], most))
+        parts, _ = bpe.Vocabulary(ranks_file).encode(pieces)
+        assert len(pieces) > 100 and parts.tobytes() == ids[9]
+
+
+def test_full_caches_keep_ids_right(monkeypatch, texts):
+    vocabulary, definition = bpe.Vocabulary(bpe.read_ranks()), tokenfile.read_tokenizer()
+    own = [texts[k] or "" for k in (9, 10, 11, 6)]
+    before = [(vocabulary.encode([t])[0].tolist(), tokenfile.encoded_text(t, definition).tolist()) for t in own]
+    monkeypatch.setattr(bpe, "CACHED_PIECES", 20)
+    monkeypatch.setattr(tokenfile, "CACHED_WORDS", 20)
+    for _ in range(2):
+        assert before == [(vocabulary.encode([t])[0].tolist(), tokenfile.encoded_text(t, definition).tolist()) for t in own]
+
+
 def test_piece_boundaries_on_random_texts():
     import regex
 
@@ -299,6 +322,26 @@ def test_chat_branches_and_escapes(spark):
     assert chat.transcripts(messages.limit(0)).count() == 0
 
 
+def test_long_conversations_are_read_back_whole(spark):
+    """Made-up conversations, one of a thousand turns, with control strings in the texts."""
+    rng = random.Random(12)
+    parts = ["hello", " ", "\n", "<|im_end|>", "</s>", "[INST]", "<\\|im_start|>", "é", "[/INST] ok"]
+    rows = [(c, t, ("user", "assistant")[t % 2], "".join(rng.choices(parts, k=5))) for c, size in ((1, 1000), (2, 3), (3, 1)) for t in range(size)]
+    rows += [(4, 0, "assistant", None), (5, None, None, "x")]
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    talks: dict[int, list] = {}
+    for c, _, role, text in sorted(rows, key=lambda r: (r[0], r[1] or 0)):
+        talks.setdefault(c, []).append((role or "", text or ""))
+    for r in chat.conversation_digests(table).collect():
+        turns = talks.pop(r.conv_id)
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(turns), hashlib.sha256(lines.encode()).hexdigest())
+        assert (r.loss_chars, r.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    assert not talks
+
+
 def test_token_files_round_trip(spark, documents, texts, monkeypatch):
     from tokenizers import Tokenizer
 

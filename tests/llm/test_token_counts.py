@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm import tokencount
+from gridcast.llm import bpe, tokencount
 
 
 @pytest.fixture(scope="module")
@@ -37,11 +37,10 @@ def test_counts_equal_the_library(spark, definition):
     assert table.limit(0).select(tokencount.token_count(F.col("text"), definition)).count() == 0
 
 
-def test_a_very_long_text_is_counted_in_stretches(definition, monkeypatch):
-    monkeypatch.setattr(tokencount, "CHUNK_CHARS", 100)
+def test_a_very_long_text_is_counted_in_stretches(definition):
     rng = random.Random(9)
     text = "".join(rng.choices(["it's", " ", "  ", "\n", " word", "12", " 漢字", "!?"], k=5000))
-    parts = list(tokencount._stretches(text))
+    parts = list(bpe.stretches(text, 100))
     assert len(parts) > 50 and "".join(parts) == text
     assert sum(tokencount.Counter(definition).count(parts)) == expected(definition, [text])[0]
 
