@@ -10,6 +10,8 @@ loss mask are the assistant's own words.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,26 +49,24 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     )
     reach = [stage(first, f"{folder}/0")]
     size = reach[0].count()
+    arrived = [reach[0].where("up is null")]  # messages that have found their root
     while 2 ** (len(reach) - 1) <= size and not reach[-1].where("up is not null").isEmpty():
-        now = reach[-1]
-        far = now.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("total2"), F.col("steps").alias("steps2"))
-        joined = now.join(far, ["tree", "up"], "left")
-        doubled = joined.select(
-            "tree",
-            "node",
-            F.col("up2").alias("up"),
-            (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("steps2", F.lit(0))).alias("steps"),
+        known = reduce(DataFrame.unionByName, [*arrived, reach[-1].where("up is not null")])
+        far = known.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("total2"), F.col("steps").alias("steps2"))
+        doubled = reach[-1].where("up is not null").join(far, ["tree", "up"]).select(
+            "tree", "node", F.col("up2").alias("up"), (F.col("total") + F.col("total2")).alias("total"), (F.col("steps") + F.col("steps2")).alias("steps")
         )
         reach.append(stage(doubled, f"{folder}/{len(reach)}"))
+        arrived.append(reach[-1].where("up is null"))
     replied = reach[0].select("tree", F.col("up").alias("node")).where("node is not null").distinct()
-    leaves = reach[-1].where("up is null").join(replied, ["tree", "node"], "left_anti")
+    leaves = reduce(DataFrame.unionByName, arrived).join(replied, ["tree", "node"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "node"))
     path = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree", "branch", F.col("steps").alias("depth"), "node")
+    path = stage(path, f"{folder}/leaves")
     for power in range(len(reach) - 2, -1, -1):
         jump = reach[power].where("up is not null").select("tree", "node", "up")
         above = path.join(jump, ["tree", "node"]).select("tree", "branch", (F.col("depth") - 2**power).alias("depth"), F.col("up").alias("node"))
-        path = path.unionByName(above)
+        path = path.unionByName(stage(above, f"{folder}/above{power}"))
     return path
 
 
