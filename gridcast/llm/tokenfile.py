@@ -16,6 +16,7 @@ from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from gridcast.sources.store import stage
 
 END_ID = 1
 CHUNK_IDS = 1 << 16
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 #: Latin letters come before this code point.
 LATIN_END = 0x250
 #: Marks that end a word and are encoded apart from its letters.
@@ -66,30 +67,28 @@ def encoded_text(text: str | None, definition: str) -> np.ndarray:
     words = whole.replace("\n", " ").split(" ")
     unknown = set(words).difference(cache)
     if unknown:
-        if len(cache) > CACHED_WORDS:
+        if len(cache) > CACHED_WORDS:  # the first words met are the most frequent ones
+            kept = dict(islice(cache.items(), CACHED_WORDS // 2))
             cache.clear()
-            unknown = set(words)
-        closed, new = [], set()
+            cache.update(kept)
+            unknown = set(words).difference(cache)
+        rest = []
         for word in unknown:
             letters = word.rstrip(CLOSING)
-            # Letters from U+0590 on may end in a mark once they are normalised, and marks join punctuation.
-            if len(letters) < len(word) and letters.isalpha() and letters[-1] < "\u0590" and letters[-1] != "İ":
-                closed.append((word, letters, word[len(letters) :]))
-                new.update(closed[-1][1:])
-            else:
-                new.add(word)
-        rest = []
-        for word in new.difference(cache):
-            # Latin letters in lower case are one piece that no normalisation changes.
-            if word.isalpha() and (word.isascii() or max(word) < chr(LATIN_END)) and word == word.lower():
-                cache[word] = array("i", [token.id for token in model.tokenize(word.translate(spelling))]).tobytes()
+            plain = letters.isascii()
+            # Latin letters in lower case are one piece that no normalisation changes, and marks after them another.
+            if letters.isalpha() and (plain or max(letters) < chr(LATIN_END)) and letters == letters.lower():
+                found = cache.get(letters) or array("i", [token.id for token in model.tokenize(letters if plain else letters.translate(spelling))]).tobytes()
+                if mark := word[len(letters) :]:
+                    if mark not in cache:
+                        cache[mark] = array("i", tokenizer.encode(mark, add_special_tokens=False).ids).tobytes()
+                    found += cache[mark]
+                cache[word] = found
             else:
                 rest.append(word)
         if rest:
             for word, found in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
                 cache[word] = array("i", found.ids).tobytes()
-        for word, letters, mark in closed:
-            cache[word] = cache[letters] + cache[mark]
     return np.frombuffer(b"".join(map(cache.__getitem__, words)), "<i4")
 
 
