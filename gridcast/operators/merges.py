@@ -37,16 +37,24 @@ def merge_readings(deliveries: DataFrame) -> DataFrame:
     The winner has the greatest change time, then the greater
     ``created_at``, then the greater value (NaN above numbers, NULL below).
     ``created_at`` is the earliest seen; ``n_deliveries`` sums an existing
-    count or counts raw rows as one each.
+    count or counts raw rows as one each. ``won_at`` is the winner's own
+    ``created_at``, and ``top_value`` the value that wins when ties on the change
+    time go to the greater value at once; a merged table keeps both, so merging
+    in several steps gives the same rows as merging at once.
     """
-    n = F.coalesce(F.col("n_deliveries"), F.lit(1)) if "n_deliveries" in deliveries.columns else F.lit(1)
-    order = F.struct(
-        changed_at().alias("c"), F.col("created_at").alias("k"), F.col("value").alias("v")
-    )
+    merged = "n_deliveries" in deliveries.columns
+    n = F.coalesce(F.col("n_deliveries"), F.lit(1)) if merged else F.lit(1)
+    own_time, own_value = F.col("created_at"), F.col("value")
+    if "won_at" in deliveries.columns:
+        known = F.col("n_deliveries").isNotNull()
+        own_time = F.when(known, F.col("won_at")).otherwise(own_time)
+        own_value = F.when(known, F.col("top_value")).otherwise(own_value)
+    order = F.struct(changed_at().alias("c"), own_time.alias("k"), F.col("value").alias("v"))
     return (
         deliveries.groupBy(*READING_KEY)
         .agg(
             F.max(order).alias("w"),
+            F.max(F.struct(changed_at().alias("c"), own_value.alias("v"))).alias("t"),
             F.min("created_at").alias("created_at"),
             F.sum(n).cast("bigint").alias("n_deliveries"),
         )
@@ -56,6 +64,8 @@ def merge_readings(deliveries: DataFrame) -> DataFrame:
             "created_at",
             F.col("w.c").alias("updated_at"),
             "n_deliveries",
+            F.col("w.k").alias("won_at"),
+            F.col("t.v").alias("top_value"),
         )
     )
 
@@ -79,6 +89,15 @@ def merge_forecasts(writes: DataFrame) -> DataFrame:
     )
 
 
+def replace_forecasts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The forecasts table with ``new`` in place of stored forecasts of the same series, target, version and horizon.
+
+    Other rows stay as they are, so putting the same forecasts in again changes nothing.
+    """
+    kept = old.join(new.select(*FORECAST_KEY), list(FORECAST_KEY), "left_anti").select(*old.columns)
+    return kept.unionByName(new, allowMissingColumns=True)
+
+
 def forecast_rows(df: DataFrame, model_version: str, generated_at, horizon: int = 1) -> DataFrame:
     """Shape forecasts ``(series_id, ts, yhat)`` as rows of the forecasts table."""
     return df.select(

@@ -100,6 +100,46 @@ def stored_params(weights: DataFrame, versions: list[str]) -> dict[str, dict[str
     return params
 
 
+def _run_networks(nets, lo, hi, version, x: np.ndarray, steps: int, unscale: bool = True) -> np.ndarray:
+    """Forecasts of ``steps`` successive hours for raw windows ``x``; each scaled forecast enters the next window."""
+    lo_v = lo.to_numpy(dtype=np.float64)
+    hi_v = hi.to_numpy(dtype=np.float64)
+    d = np.where(hi_v == lo_v, 1.0, hi_v - lo_v)
+    z = (x - lo_v[:, None]) / d[:, None]
+    out = np.full((len(x), steps), np.nan)
+    ver = version.to_numpy()
+    for v in pd.unique(ver):
+        if v not in nets:
+            raise ValueError(f"no weights given for version {v!r}")
+        idx = np.nonzero(ver == v)[0]
+        window = z[idx]
+        for step in range(steps):
+            pred = predict(nets[v], window)
+            out[idx, step] = pred * d[idx] + lo_v[idx] if unscale else pred
+            window = np.column_stack([window[:, 1:], pred])
+    return out
+
+
+def forecast_paths(
+    spark: SparkSession, windows: DataFrame, params: dict[str, dict[str, np.ndarray]], steps: int, length: int = 24
+) -> DataFrame:
+    """Add ``path``, the forecasts of the next ``steps`` hours, to rows as :func:`score_windows` takes them.
+
+    Each forecast enters the window for the next hour, neither rounded nor clipped.
+    """
+    shared = spark.sparkContext.broadcast(params)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def run(lo: pd.Series, hi: pd.Series, version: pd.Series, *values: pd.Series) -> pd.Series:
+        if len(lo) == 0:
+            return pd.Series([], dtype=object)
+        x = np.column_stack([s.to_numpy(dtype=np.float64) for s in values])
+        return pd.Series(list(_run_networks(shared.value, lo, hi, version, x, steps)))
+
+    values = [F.col("features").getItem(i) for i in range(length)]
+    return windows.withColumn("path", run(F.col("lo"), F.col("hi"), F.col("model_version"), *values))
+
+
 def score_windows(
     spark: SparkSession,
     windows: DataFrame,
@@ -118,23 +158,10 @@ def score_windows(
 
     @F.pandas_udf(T.DoubleType())
     def run(lo: pd.Series, hi: pd.Series, version: pd.Series, *steps: pd.Series) -> pd.Series:
-        nets = shared.value
-        out = np.full(len(lo), np.nan)
         if len(lo) == 0:
-            return pd.Series(out)
+            return pd.Series([], dtype=float)
         x = np.column_stack([s.to_numpy(dtype=np.float64) for s in steps])
-        lo_v = lo.to_numpy(dtype=np.float64)
-        hi_v = hi.to_numpy(dtype=np.float64)
-        d = np.where(hi_v == lo_v, 1.0, hi_v - lo_v)
-        z = (x - lo_v[:, None]) / d[:, None]
-        ver = version.to_numpy()
-        for v in pd.unique(ver):
-            if v not in nets:
-                raise ValueError(f"no weights given for version {v!r}")
-            idx = np.nonzero(ver == v)[0]
-            pred = predict(nets[v], z[idx])
-            out[idx] = pred * d[idx] + lo_v[idx] if unscale else pred
-        return pd.Series(out)
+        return pd.Series(_run_networks(shared.value, lo, hi, version, x, 1, unscale)[:, 0])
 
     steps = [F.col("features").getItem(i) for i in range(length)]
     return windows.withColumn("yhat", run(F.col("lo"), F.col("hi"), F.col("model_version"), *steps))

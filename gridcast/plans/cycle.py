@@ -50,7 +50,7 @@ def forecast_cycle(
     sc = scaling.scalers_for_versions(cur, scalers, [model_version])
     scored = models.score_windows(spark, scaling.join_scalers(w, sc), params)
     backfill = stage(merges.forecast_rows(scored.select("series_id", "ts", "yhat"), model_version, as_of), ts.staging("backfill"))
-    ts.merge("forecasts", backfill, lambda old, new: merges.merge_forecasts(old.unionByName(new, allowMissingColumns=True)))
+    ts.merge("forecasts", backfill, merges.replace_forecasts)
     counts.append(("backfill_forecasts", backfill.count()))
 
     def score(delay: int, step: str) -> None:
@@ -65,7 +65,7 @@ def forecast_cycle(
 
     nxt = newest_window_forecasts(spark, cur, scalers, params).where(F.col("model_version") == model_version)
     nxt = stage(merges.forecast_rows(nxt.select("series_id", "ts", "yhat"), model_version, as_of), ts.staging("next"))
-    ts.merge("forecasts", nxt, lambda old, new: merges.merge_forecasts(old.unionByName(new, allowMissingColumns=True)))
+    ts.merge("forecasts", nxt, merges.replace_forecasts)
     counts.append(("forecast_next", nxt.count()))
 
     pending = stage(merges.pending_rows(nxt, ts.read("metrics"), as_of), ts.staging("pending"))

@@ -105,7 +105,7 @@ def forecast_next(
     """Live hourly forecast: forecast the next hour, upsert it and add its pending metrics row."""
     ts = open_store(spark, folder, store, "forecast_next")
     rows = stage(next_forecasts(spark, folder, model_version, as_of, read=ts.read), ts.staging("next"))
-    ts.merge("forecasts", rows, lambda old, new: merges.merge_forecasts(old.unionByName(new, allowMissingColumns=True)))
+    ts.merge("forecasts", rows, merges.replace_forecasts)
     pending = stage(merges.pending_rows(rows, ts.read("metrics"), as_of), ts.staging("pending"))
     ts.append("metrics", pending, "evaluation_ts")
     return rows
@@ -163,7 +163,7 @@ def backfill_forecasts(
         backfill_rows(spark, folder, model_version, as_of, only_missing, read=ts.read),
         ts.staging("backfill"),
     )
-    ts.merge("forecasts", rows, lambda old, new: merges.merge_forecasts(old.unionByName(new, allowMissingColumns=True)))
+    ts.merge("forecasts", rows, merges.replace_forecasts)
     cur = current_readings(ts.read("readings"))
     windows.window_quality_gate(cur).write.mode("overwrite").parquet(ts.path("backfill_counts"))
     scores = stage(
@@ -210,7 +210,11 @@ def affected_windows(spark: SparkSession, folder: str, since: str = "2024-12-01
     are the targets to re-forecast and re-score.
     """
     pin_utc(spark)
-    readings = read_table(spark, folder, "readings")
+    return affected_targets(read_table(spark, folder, "readings"), since, length)
+
+
+def affected_targets(readings: DataFrame, since: str, length: int = SEQ_LEN) -> DataFrame:
+    """:func:`affected_windows` of given deliveries."""
     changed = F.coalesce("updated_at", "created_at") > F.lit(since).cast("timestamp_ntz")
     keys = readings.groupBy("series_id", "ts").agg(F.max(changed).alias("changed"))
     chunks = ordered.with_chunks(ordered.with_positions(keys), length)
@@ -237,11 +241,12 @@ SELECT series_id, ts, n::INTEGER AS n_changed_inputs FROM w WHERE pos >= 24 AND
 """
 
 
-def _examples_with_scaler(spark, folder, versions, split: str):
-    cur = current_readings(read_table(spark, folder, "readings"))
+def _examples_with_scaler(spark, folder, versions, split: str, read: Callable[[str], DataFrame] | None = None):
+    read = read or reader(spark, folder)
+    cur = current_readings(read("readings"))
     ex = windows.examples(cur).where(F.col("split") == split)
-    params = _params(spark, folder, versions)
-    sc = scaling.scalers_for_versions(cur, read_table(spark, folder, "scalers"), sorted(params))
+    params = _params(spark, folder, versions, read)
+    sc = scaling.scalers_for_versions(cur, read("scalers"), sorted(params))
     return cur, scaling.join_scalers(ex, sc), params
 
 
@@ -258,10 +263,12 @@ def holdout_metrics(spark: SparkSession, folder: str, model_version: str = "v1")
     return evaluation.holdout_aggregates(predict_holdout(spark, folder, model_version))
 
 
-def scaled_validation_errors(spark: SparkSession, folder: str, versions: list[str] | None = None) -> DataFrame:
+def scaled_validation_errors(
+    spark: SparkSession, folder: str, versions: list[str] | None = None, read: Callable[[str], DataFrame] | None = None
+) -> DataFrame:
     """Squared scaled errors of validation examples per version, with the example's index in its split."""
     pin_utc(spark)
-    _, rows, params = _examples_with_scaler(spark, folder, versions, "validation")
+    _, rows, params = _examples_with_scaler(spark, folder, versions, "validation", read)
     scored = models.score_windows(spark, rows, params, unscale=False)
     d = scaling.scale_range()
     label = (F.col("value") - F.col("lo")) / d
@@ -342,13 +349,16 @@ def select_champion(
     candidate: str = "lstm-202303-c02",
     store: str | None = None,
 ) -> DataFrame:
-    """Promote the candidate only if its pooled validation loss is strictly below the incumbent's."""
+    """Promote the candidate only if its pooled validation loss is strictly below the incumbent's.
+
+    Readings, weights and scalers come from ``store`` where it has them, so a version trained into it can win.
+    """
     ts = open_store(spark, folder, store, "select_champion")
-    stored = set(models.load_params(read_table(spark, folder, "weights"), [incumbent, candidate]))
+    stored = set(models.load_params(ts.read("weights"), [incumbent, candidate]))
     if candidate not in stored:
         raise ValueError(f"candidate {candidate!r} has no stored weights")
     versions = [v for v in (incumbent, candidate) if v in stored]
-    losses = pooled_validation_loss(scaled_validation_errors(spark, folder, versions))
+    losses = pooled_validation_loss(scaled_validation_errors(spark, folder, versions, ts.read))
     result = stage(champion(losses, incumbent, candidate), ts.staging("champion"))
     chosen = result.first()["winner"]
     loser = incumbent if chosen == candidate else candidate

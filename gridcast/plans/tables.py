@@ -22,7 +22,7 @@ from gridcast.functions.current import (
 )
 from gridcast.operators import merges, models, quality, scaling
 from gridcast.session import new_work_dir, pin_utc
-from gridcast.sources.store import TableStore
+from gridcast.sources.store import EpochStore, TableStore, input_mark
 from gridcast.sources.tables import JOB_TABLES, read_table, reader, table_exists
 
 AS_OF = "2025-01-01 00:00:00"
@@ -85,14 +85,25 @@ WHERE model_version = 'v1' AND horizon = 1
 
 
 def upsert_readings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Merge raw deliveries into the current readings table (latest change wins) and return it."""
-    ts = open_store(spark, folder, store, "upsert_readings")
-    raw = read_table(spark, folder, "readings")
-    return ts.merge(
-        "readings_current",
-        raw,
-        lambda old, new: merges.merge_readings(old.unionByName(new, allowMissingColumns=True)),
-    )
+    """Merge raw deliveries into the current readings table (latest change wins) and return it.
+
+    Deliveries that were merged into ``store`` before, all of them together, are not counted again.
+    """
+    merged = _merge_once(spark, folder, store, "readings", merges.merge_readings)
+    return merged.select("series_id", "ts", "value", "created_at", "updated_at", "n_deliveries")
+
+
+def _merge_once(spark: SparkSession, folder: str, store: str | None, name: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge the raw rows of a table into its current rows in the store, unless these rows were merged before."""
+    raw = read_table(spark, folder, name)
+    ts = EpochStore(spark, folder, store or new_work_dir(spark, f"upsert_{name}"))
+
+    def merged() -> DataFrame:
+        old = ts.touched_rows(f"{name}_current", raw)
+        return merge(raw if old is None else old.unionByName(raw, allowMissingColumns=True))
+
+    ts.apply(f"{name}_current", input_mark(raw), merged)
+    return ts.read(f"{name}_current")
 
 
 UPSERT_READINGS_SQL = """
@@ -107,14 +118,11 @@ WHERE rn = 1
 
 
 def upsert_forecasts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Merge forecast writes into the forecasts table (latest write wins) and return it."""
-    ts = open_store(spark, folder, store, "upsert_forecasts")
-    writes = read_table(spark, folder, "forecasts")
-    merged = ts.merge(
-        "forecasts_current",
-        writes,
-        lambda old, new: merges.merge_forecasts(old.unionByName(new, allowMissingColumns=True)),
-    )
+    """Merge forecast writes into the forecasts table (latest write wins) and return it.
+
+    Writes that were merged into ``store`` before, all of them together, are not counted again.
+    """
+    merged = _merge_once(spark, folder, store, "forecasts", merges.merge_forecasts)
     return merged.select(
         "series_id", "ts", "model_version", "horizon", "yhat", "confidence", "generated_at", "n_writes"
     )
@@ -221,7 +229,7 @@ WHERE cf.horizon = 1 AND cf.ts <= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVA
 def upsert_point_metrics(spark: SparkSession, folder: str, as_of: str = AS_OF, store: str | None = None) -> DataFrame:
     """The whole metrics table after upserting fresh point scores (all versions, horizon 1, 30-minute delay)."""
     ts = open_store(spark, folder, store, "upsert_point_metrics")
-    scores = _stage(ts, "scores", point_scores(spark, folder, as_of))
+    scores = _stage(ts, "scores", point_scores(spark, folder, as_of, read=ts.read))
     ts.merge("metrics", scores, lambda old, new: merges.merge_point_metrics(old, new, as_of), "evaluation_ts")
     return ts.read("metrics").select(*merges.METRICS_COLUMNS)
 
@@ -323,7 +331,7 @@ def append_period_metrics(
 ) -> DataFrame:
     """Append one period-evaluation row per series to metrics, failing rather than overwrite a key."""
     ts = open_store(spark, folder, store, "append_period_metrics")
-    rows = _stage(ts, "period", merges.period_metric_rows(period_evaluation(spark, folder, model_version, as_of), as_of))
+    rows = _stage(ts, "period", merges.period_metric_rows(period_evaluation(spark, folder, model_version, as_of, ts.read), as_of))
     _append_checked(ts, rows)
     return rows
 
@@ -437,7 +445,7 @@ def load_or_fit_scaler(
 ) -> DataFrame:
     """Reuse each series' saved scaler for a version, fit and save one where none exists."""
     ts = open_store(spark, folder, store, "load_or_fit_scaler")
-    cur = current_readings(read_table(spark, folder, "readings"))
+    cur = current_readings(ts.read("readings"))
     resolved = _stage(ts, "scalers-resolved", scaling.load_or_fit_scaler(cur, ts.read("scalers"), model_version))
     fitted = scaling.new_scaler_rows(resolved, cur, fitted_at)
     if not ts.has("scalers"):

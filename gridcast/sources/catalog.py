@@ -10,7 +10,11 @@ checked by :func:`gridcast.operators.quality.check_constraints` instead.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast.sources.tables import JOB_TABLES
 
@@ -64,6 +68,33 @@ TABLE_DDL = {
 }
 
 
+def table_schema(name: str) -> T.StructType:
+    """The columns of a job table's files, its ``month`` included."""
+    return T.StructType.fromDDL(re.sub(r" DEFAULT [^,\n]+", "", TABLE_DDL[name]).replace("VARCHAR(50)", "STRING"))
+
+
+def with_defaults(rows: DataFrame, name: str) -> DataFrame:
+    """All columns of a job table but ``month``; those that ``rows`` lacks get their default, else NULL."""
+    defaults = dict(re.findall(r"(\w+) \S+ DEFAULT ([^,\n]+)", TABLE_DDL[name]))
+    columns = [c for c in table_schema(name) if c.name != "month"]
+    return rows.select(*[(F.col(c.name) if c.name in rows.columns else F.expr(defaults.get(c.name, "NULL"))).cast(c.dataType).alias(c.name) for c in columns])
+
+
+def database_folder(spark: SparkSession, database: str) -> str:
+    """Where the tables of a database lie; jobs take this folder as their store."""
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+
+
+def refresh_tables(spark: SparkSession, database: str) -> None:
+    """Let queries on the tables see rows that jobs wrote into their folders."""
+    for name in JOB_TABLES:
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            if name != "models":
+                spark.catalog.recoverPartitions(table)
+            spark.catalog.refreshTable(table)
+
+
 def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
     """Create the database and any missing job table under ``location``; returns the tables created."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/{database}.db'")

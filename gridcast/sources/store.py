@@ -52,7 +52,8 @@ class TableStore:
 
     ``source`` is a folder of ``<name>.parquet`` inputs (read-only is fine);
     ``store`` is the writable folder where merged tables live, partitioned
-    by month of their time column. Merges rewrite only touched months.
+    by month of their time column. Merges rewrite only touched months. A store
+    can also be the folder of a Spark database with the job tables.
     """
 
     def __init__(self, spark: SparkSession, source: str, store: str):
@@ -61,18 +62,25 @@ class TableStore:
         self.store = store.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.store}/{name}.parquet"
+        created = f"{self.store}/{name}"
+        return created if _exists(self.spark, created) else f"{created}.parquet"
 
     def has(self, name: str) -> bool:
-        from gridcast.sources.tables import table_exists
+        return _exists(self.spark, self.path(name))
+
+    def _stored(self, name: str) -> DataFrame:
+        from gridcast.sources.catalog import table_schema
 
-        return table_exists(self.spark, self.store, name)
+        path = self.path(name)
+        if path.endswith(".parquet"):
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(table_schema(name)).parquet(path)  # it may have no rows yet
 
     def read(self, name: str) -> DataFrame:
         from gridcast.sources.tables import read_table
 
         if self.has(name):
-            return read_partitioned(self.spark, self.path(name))
+            return self._stored(name).drop(PARTITION_COLUMN)
         return read_table(self.spark, self.source, name)
 
     def in_source(self, name: str) -> bool:
@@ -111,7 +119,7 @@ class TableStore:
         if not self.has(name):
             return None
         months = [r[0] for r in with_month(keys, ts_col).select(PARTITION_COLUMN).distinct().collect()]
-        existing = self.spark.read.parquet(self.path(name))
+        existing = self._stored(name)
         return existing.where(F.col(PARTITION_COLUMN).isin(months)).drop(PARTITION_COLUMN)
 
     def replace_version(self, name: str, rows: DataFrame, model_version: str) -> None:
@@ -140,6 +148,12 @@ def _touch(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
 
 
+def input_mark(df: DataFrame) -> str:
+    """A name for the rows of ``df``, whatever their order: their number and the sum of their hashes."""
+    count, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"input-{count}-{total or 0}"
+
+
 class EpochStore(TableStore):
     """A table store whose writes are applied exactly once per stream epoch.
 
@@ -147,18 +161,20 @@ class EpochStore(TableStore):
     and ``e``; a commit marker is written after the partitions are replaced.
     A replayed epoch with a marker does nothing; one without a marker but
     with a complete staged copy re-applies that copy instead of merging again.
+    Batch jobs use :func:`input_mark` of their input as the epoch: input that was
+    applied before is then left out.
     """
 
-    def _marker(self, name: str, epoch: int) -> str:
+    def _marker(self, name: str, epoch: int | str) -> str:
         return f"{self.store}/_commits/{name}-{epoch}"
 
-    def _staged(self, name: str, epoch: int) -> str:
+    def _staged(self, name: str, epoch: int | str) -> str:
         return f"{self.store}/_staging/{name}-epoch-{epoch}"
 
-    def committed(self, name: str, epoch: int) -> bool:
+    def committed(self, name: str, epoch: int | str) -> bool:
         return _exists(self.spark, self._marker(name, epoch))
 
-    def apply(self, name: str, epoch: int, compute, ts_col: str = "ts", whole: bool = False) -> None:
+    def apply(self, name: str, epoch: int | str, compute, ts_col: str = "ts", whole: bool = False) -> None:
         """Run ``compute() -> DataFrame`` once for ``epoch`` and write its rows.
 
         ``whole`` replaces the table; otherwise only the months present in the

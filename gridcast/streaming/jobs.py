@@ -77,6 +77,11 @@ def current_of(store: EpochStore) -> DataFrame:
     return store.read(CURRENT).select("series_id", "ts", "value", "created_at", "updated_at")
 
 
+def actuals_of(store: EpochStore) -> DataFrame:
+    """Current readings as forecasting and scoring take them: ties on the change time go to the greater value."""
+    return store.read(CURRENT).select("series_id", "ts", F.col("top_value").alias("value"), "created_at", "updated_at")
+
+
 def ingest_handler(store: EpochStore):
     """``foreachBatch`` handler that keeps the current readings table."""
 
@@ -127,7 +132,7 @@ def forecast_handler(store: EpochStore, scalers: DataFrame, params, model_versio
         def compute():
             window_rows = current_readings(store.read("newest").join(touched, "series_id", "left_semi"))
             unscaled = touched.join(stored.select("series_id"), "series_id", "left_anti")
-            history = current_readings(current_of(store).join(unscaled, "series_id", "left_semi"))
+            history = current_readings(actuals_of(store).join(unscaled, "series_id", "left_semi"))
             fitted = scaling.fit_scaler(history).select("series_id", "lo", "hi")
             sc = stored.join(touched, "series_id", "left_semi").unionByName(fitted)
             sc = sc.select("series_id", F.lit(model_version).alias("model_version"), "lo", "hi")
@@ -146,7 +151,9 @@ def score_handler(store: EpochStore, forecasts_h1: DataFrame):
     """Handler that keeps the current readings and rescores every touched key, all versions.
 
     Scores of a touched key are replaced as a whole, so a corrected actual
-    replaces its score and an actual that became missing drops it.
+    replaces its score. Where an actual became missing, a row without points
+    marks the score as removed, so that its month is rewritten even if no other
+    score is left in it.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -154,7 +161,7 @@ def score_handler(store: EpochStore, forecasts_h1: DataFrame):
         keys = batch.select("series_id", "ts").distinct()
 
         def compute():
-            cur = current_readings(current_of(store).join(keys, ["series_id", "ts"], "left_semi"))
+            cur = current_readings(actuals_of(store).join(keys, ["series_id", "ts"], "left_semi"))
             f = forecasts_h1.join(keys, ["series_id", "ts"], "left_semi")
             fresh = evaluation.point_errors(evaluation.pairs(f, cur)).select(
                 "series_id",
@@ -168,8 +175,11 @@ def score_handler(store: EpochStore, forecasts_h1: DataFrame):
             old = store.touched_rows("point_scores", keys.withColumnRenamed("ts", "evaluation_ts"), "evaluation_ts")
             if old is None:
                 return fresh
-            drop = keys.withColumnRenamed("ts", "evaluation_ts")
-            return old.join(drop, ["series_id", "evaluation_ts"], "left_anti").unionByName(fresh)
+            touched = keys.withColumnRenamed("ts", "evaluation_ts")
+            key = ["series_id", "evaluation_ts", "model_version"]
+            gone = old.join(touched, key[:2], "left_semi").join(fresh, key, "left_anti")
+            marks = gone.select(*key, *[F.lit(None).cast("double").alias(c) for c in ("mae", "rmse", "ape")], F.lit(0).cast("int").alias("n_points"))
+            return old.join(touched, key[:2], "left_anti").unionByName(fresh).unionByName(marks)
 
         store.apply("point_scores", epoch, compute, "evaluation_ts")
 
@@ -190,7 +200,7 @@ def rolling_handler(store: EpochStore, forecasts_h1: DataFrame, hours: int = 24)
         ranges = batch.groupBy("series_id").agg(F.min("ts").alias("lo"), (F.max("ts") + span).alias("hi"))
 
         def compute():
-            cur = current_readings(current_of(store).join(ranges.select("series_id"), "series_id", "left_semi"))
+            cur = current_readings(actuals_of(store).join(ranges.select("series_id"), "series_id", "left_semi"))
             near = cur.join(ranges, "series_id").where(
                 (F.col("ts") >= F.col("lo") - span) & (F.col("ts") <= F.col("hi"))
             ).select("series_id", "ts", "value")
@@ -210,8 +220,10 @@ def rolling_handler(store: EpochStore, forecasts_h1: DataFrame, hours: int = 24)
             stale = old.join(ranges, "series_id", "left").where(
                 F.col("lo").isNotNull() & F.col("ts").between(F.col("lo"), F.col("hi"))
             ).select("series_id", "model_version", "ts")
-            kept = old.join(stale, ["series_id", "model_version", "ts"], "left_anti")
-            return kept.unionByName(fresh)
+            key = ["series_id", "model_version", "ts"]
+            kept = old.join(stale, key, "left_anti")
+            marks = stale.join(fresh, key, "left_anti").withColumn("n_in_window", F.lit(0))  # removed errors, so that their months are rewritten
+            return kept.unionByName(fresh).unionByName(marks, allowMissingColumns=True)
 
         store.apply("rolling_errors", epoch, compute)
 
@@ -249,7 +261,7 @@ def stream_score(
     st = EpochStore(spark, store, store)
     f = current_forecasts(forecasts).where(F.col("horizon") == 1)
     run_available(deliveries(spark, source, files_per_batch), score_handler(st, f), checkpoint)
-    return st.read("point_scores").select(
+    return st.read("point_scores").where("n_points > 0").select(
         "series_id", "evaluation_ts", "model_version", "mae", "rmse", "ape", "n_points"
     )
 
@@ -261,6 +273,6 @@ def stream_rolling_errors(
     st = EpochStore(spark, store, store)
     f = current_forecasts(forecasts).where(F.col("horizon") == 1)
     run_available(deliveries(spark, source, files_per_batch), rolling_handler(st, f), checkpoint)
-    return st.read("rolling_errors").select(
+    return st.read("rolling_errors").where("n_in_window > 0").select(
         "series_id", "model_version", "ts", "n_in_window", "rolling_mae", "rolling_mape_pct"
     )

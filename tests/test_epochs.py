@@ -44,3 +44,30 @@ def test_late_correction_in_a_later_epoch_wins(spark):
     jobs.merge_batch(store, batch(spark, [("b", T0, 1.0, T0, T0 + dt.timedelta(days=2))]), 0)
     jobs.merge_batch(store, batch(spark, [("b", T0, 9.0, T0, T0 + dt.timedelta(days=1))]), 1)
     assert table(store) == [("b", T0, 1.0)]
+
+
+def test_tied_deliveries_give_the_same_rows_in_any_split(spark):
+    """Equal change times: readings go to the later arrival, scores to the greater value."""
+    late = T0 + dt.timedelta(days=1)
+    rows = [("c", T0, 5.0, T0, late), ("c", T0, 3.0, T0 + dt.timedelta(hours=2), late), ("c", T0, 4.0, T0 + dt.timedelta(hours=1), late)]
+    for split in ([rows], [rows[:1], rows[1:]], [rows[1:2], rows[:1], rows[2:]], [rows[2:], rows[1:2], rows[:1]]):
+        folder = tempfile.mkdtemp(prefix="gridcast-epochs-")
+        store = EpochStore(spark, folder, folder)
+        for epoch, part in enumerate(split):
+            jobs.merge_batch(store, batch(spark, part), epoch)
+        assert table(store) == [("c", T0, 3.0)]
+        assert [r.value for r in jobs.actuals_of(store).collect()] == [5.0]
+
+
+def test_a_month_left_without_actuals_loses_its_scores(spark):
+    folder = tempfile.mkdtemp(prefix="gridcast-epochs-")
+    store = EpochStore(spark, folder, folder)
+    forecasts = spark.createDataFrame([("d", T0, "v1", 2.0)], "series_id string, ts timestamp, model_version string, yhat double").selectExpr("*", "1 horizon")
+    score, rolling = jobs.score_handler(store, forecasts), jobs.rolling_handler(store, forecasts)
+    for epoch, value in enumerate((1.0, None, 4.0, None)):
+        own = batch(spark, [("d", T0, value, T0, T0 + dt.timedelta(hours=epoch))])
+        score(own, epoch)
+        rolling(own, epoch)
+        count = 0 if value is None else 1
+        assert store.read("point_scores").where("n_points > 0").count() == count
+        assert store.read("rolling_errors").where("n_in_window > 0").count() == count
