@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.words import ASCII_LOWER
+from gridcast.session import new_work_dir
+from gridcast.sources.store import stage
 
 WINDOW_WORDS = 10
 #: About so much benchmark text is looked for in one pass over the documents; more items take more passes.
@@ -92,13 +94,17 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, into: str = "hits") -
     shorter; ``ranges`` holds merged word ranges (end exclusive) covered by
     occurrences of windows. Texts and items without words match nothing.
     ``items`` has ``item_id, text``; it is dealt out over as many passes as its
-    size asks for, so what a task holds stays bounded.
+    size asks for, each written before the next, so what a task holds stays bounded.
+    Items without an ``item_id`` count as one.
     """
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-total // CHARS_PER_PASS) or 1
     hits = "struct<n_words: long, ranges: array<struct<first: int, last: int>>, item_ids: array<long>>"
     out = documents.withColumn(into, F.lit(None).cast(hits))
+    folder = new_work_dir(documents.sparkSession, "benchmark-passes")
     for part in range(passes):
+        if part:
+            out = stage(out, f"{folder}/{part}")
         chosen = items.select("item_id", "text").where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part)
         held = [(r.item_id, r.text) for r in chosen.toLocalIterator()]
         counts = word_counts(documents, frozenset(word for _, text in held for word in words_of(text)))
@@ -122,7 +128,7 @@ def _searched(index: WindowIndex, kind: str):
                     merged[-1][1] = max(merged[-1][1], last)
                 else:
                     merged.append([first, last])
-            rows.append({"n_words": len(words), "ranges": [{"first": a, "last": b} for a, b in merged], "item_ids": sorted(items)})
+            rows.append({"n_words": len(words), "ranges": [{"first": a, "last": b} for a, b in merged], "item_ids": sorted(items, key=lambda i: (i is None, i))})
         span = pa.struct([("first", pa.int32()), ("last", pa.int32())])
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("ranges", pa.list_(span)), ("item_ids", pa.list_(pa.int64()))]))
 

@@ -120,21 +120,14 @@ RULES = (
 
 def cheapest_first(texts: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + RULES, sample_rows: int = 300) -> tuple[Rule, ...]:
     """Order rules by rejections per second, measured on up to ``sample_rows`` rows of the column ``text``."""
-
-    def measure(batches):
-        for batch in batches:
-            values = batch.column(0).to_pylist()
-            rows = []
-            for i, rule in enumerate(rules):
-                texts = [Text(t) for t in values]  # anew, so that each rule pays for the measures it needs
-                began = time.perf_counter()
-                rejected = sum(map(rule.rejects, texts))
-                rows.append({"rule": i, "seconds": time.perf_counter() - began, "rejected": rejected})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("rule", pa.int32()), ("seconds", pa.float64()), ("rejected", pa.int64())]))
-
-    measured = texts.select("text").limit(sample_rows).mapInArrow(measure, "rule int, seconds double, rejected long")
-    gain = {r.rule: r.gain for r in measured.groupBy("rule").agg((F.sum("rejected") / F.sum("seconds")).alias("gain")).collect()}
-    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: (-(gain.get(i) or 0.0), i)))
+    sample = [row.text for row in texts.select("text").limit(sample_rows).collect()]  # reads no more than it needs
+    gain = []
+    for rule in rules:
+        fresh = [Text(text) for text in sample]  # anew, so that each rule pays for the measures it needs
+        began = time.perf_counter()
+        rejected = sum(map(rule.rejects, fresh))
+        gain.append(rejected / max(time.perf_counter() - began, 1e-9))
+    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: (-gain[i], i)))
 
 
 def passes(text: Column, order: tuple[Rule, ...] = BASE_RULES + RULES) -> Column:

@@ -22,7 +22,7 @@ from gridcast.llm.frames import free_name
 CREDENTIAL_WORDS = r"(?i:token(?!s|i)|secret(?!ar)|passw|passphrase|passcode|pwd|_pass(?![a-z])|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|bearer|credential)"
 _NAME = rf"(?<![\w.-])[\w.-]{{0,60}}?{CREDENTIAL_WORDS}[\w.-]{{0,60}}+"
 _ASSIGNED = r"[\"'`\])]{0,2}[ \t]{0,8}(?:=>|:=|={1,3}|:)[ \t]{0,8}(?i:(?:bearer|basic|token)[ \t]+)?"
-_OPENING = r"(?:\"(?=[^\"\n]{1,200}\")|'(?=[^'\n]{1,200}')|`(?=[^`\n]{1,200}`))"
+_OPENING = r"(?:\"(?=[^\"\n]++\")|'(?=[^'\n]++')|`(?=[^`\n]++`))"
 #: Name and value in a web address, with the name as first group.
 _IN_ADDRESS = rf"((?<=[?&]){_NAME}=)[^\s&#\"'`<>]+"
 #: A value and, as second group, the credential word and all else up to it. Without quotes a value ends at white space.
@@ -31,7 +31,7 @@ _AFTER_WORD = (
     r"(?:(?<=\")[^\"\n]+|(?<=')[^'\n]+|(?<=`)[^`\n]+|(?<![\"'`])\S*[^\s.,;)\]}\"'`])"
 )
 #: At least 20 characters of a token alphabet, one of them a digit, and padding.
-_LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+_LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 CANDIDATE = f"{_IN_ADDRESS}|{_AFTER_WORD}|{_LONG}"
 CONTEXT_CHARS = 40
 MASK = "[SECRET]"
@@ -184,11 +184,12 @@ def scan(documents: DataFrame, model: PipelineModel) -> DataFrame:
 def masked(documents: DataFrame, model: PipelineModel) -> DataFrame:
     """``documents`` with MASK in place of every secret in ``text``; all rows and columns stay.
 
-    Secrets are matched by ``doc_id``: a text without one is left as it is.
+    Secrets are matched by a digest of the text, so missing and repeated ids do no harm.
     """
-    name = free_name(documents, "secrets")
-    secrets = scan(documents, model).where("secret").groupBy("doc_id").agg(F.collect_set("number").alias(name))
-    known = documents.join(secrets, "doc_id", "left")
+    name, digest = free_name(documents, "secrets"), free_name(documents, "digest")
+    texts = documents.select(F.sha2("text", 256).alias("doc_id"), "text")
+    secrets = scan(texts, model).where("secret").groupBy(F.col("doc_id").alias(digest)).agg(F.collect_set("number").alias(name))
+    known = documents.withColumn(digest, F.sha2("text", 256)).join(secrets, digest, "left")
     cut = _cut("text")
     shown = F.transform(cut["values"], lambda value, i: F.when(F.array_contains(name, i), F.lit(MASK)).otherwise(value))
     parts = F.zip_with(cut["between"], shown, lambda part, value: F.concat(part, F.coalesce(value, F.lit(""))))

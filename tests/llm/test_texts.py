@@ -399,3 +399,33 @@ def test_documents_near_the_limit_of_similarity_stay(spark, tmp_path):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words))], "doc_id long, text string")
     assert {r.doc_id for r in neardup.near_duplicates(docs).where("kept").collect()} == {1}
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
+def test_secrets_of_any_length_and_rows_without_ids(spark):
+    """Made-up credentials: one very long, one in a row without an id, one beside a harmless row with the same id."""
+    long, short = "Zx9_" * 70, "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432"
+    harmless = "commit 0123456789abcdef0123456789abcdef01234567 was merged"
+    texts = [(1, f'password = "{long}"'), (None, f'token = "{short}"'), (3, f'token = "{short}" twice'), (3, harmless), (4, None)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    masked = [(r.doc_id, r.text) for r in secrets.masked(rows, secrets.train(secrets.starter_findings(spark))).collect()]
+    expected = [(i, t and t.replace(long, secrets.MASK).replace(short, secrets.MASK)) for i, t in texts]
+    assert sorted(masked, key=repr) == sorted(expected, key=repr)
+
+
+def test_benchmark_in_many_passes_with_missing_ids(spark, monkeypatch):
+    """Items without an id beside others, and a benchmark that is searched in several passes."""
+    items = [(i if i % 3 else None, prose(100 + i, 30)) for i in range(9)]
+    texts = [(i, " ".join(items[i][1].split()[5:20]) + " and " + items[(i + 1) % 9][1]) for i in range(9)] + [(20, None), (21, prose(7, 50))]
+    found = []
+    for size in (decontaminate.CHARS_PER_PASS, 700):
+        monkeypatch.setattr(decontaminate, "CHARS_PER_PASS", size)
+        rows = decontaminate.contamination(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+        found.append(sorted(tuple(r) for r in rows.collect()))
+    assert found[0] == found[1] and [r[3] for r in found[0]] == [2] * 9 + [0, 0]
+
+
+def test_operators_take_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert decontaminate.contamination(none, spark.createDataFrame([], "item_id long, text string")).isEmpty()
+    assert none.where(quality.passes(F.col("text"), quality.cheapest_first(none))).isEmpty()
+    assert secrets.masked(none, secrets.train(secrets.starter_findings(spark))).isEmpty()
