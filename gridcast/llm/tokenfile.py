@@ -11,6 +11,7 @@ stream, the document index where each document does.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections import deque
@@ -45,13 +46,18 @@ def read_tokenizer(path: str | None = None) -> str:
 @lru_cache(maxsize=2)
 def _encoder(definition: str):
     """The tokenizer, its model, how the model spells Latin letters, and a cache of encoded words."""
-    from tokenizers import Tokenizer, pre_tokenizers
+    from tokenizers import Tokenizer, models, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    parts = json.loads(definition)["model"]
+    merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in parts["merges"]]
+    options = {k: v for k, v in parts.items() if k not in ("type", "vocab", "merges") and v is not None}
+    # Only words met for the first time get here, so the model's own cache would cost more than it saves.
+    model = models.BPE(parts["vocab"], merges, cache_capacity=0, **options)
     spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     spelling = {code: spelled.pre_tokenize_str(chr(code))[0][0] for code in range(0x80, LATIN_END)}
-    return tokenizer, tokenizer.model, spelling, {}
+    return tokenizer, model, spelling, {}
 
 
 def encoded_text(text: str | None, definition: str) -> np.ndarray:
