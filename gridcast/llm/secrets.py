@@ -1,7 +1,7 @@
 """Leaked credentials in texts, with DataFrame functions only.
 
-Candidates are long tokens with digits, and values of any length that are
-assigned to a credential word or quoted after one. A random forest, trained from labelled
+Candidates are long tokens with digits, values of any length that are
+assigned to a credential word or quoted after one, and private keys from their first line to their last. A random forest, trained from labelled
 findings, tells credentials from hashes, identifiers and paths by length,
 changes between kinds of characters, coverage by dictionary words, and the words
 and path around the candidate.
@@ -25,14 +25,16 @@ _ASSIGNED = r"[\"'`\])]{0,2}[ \t]{0,8}(?:=>|:=|={1,3}|:)[ \t]{0,8}(?i:(?:bearer|
 _OPENING = r"(?:\"(?=[^\"\n]++\")|'(?=[^'\n]++')|`(?=[^`\n]++`))"
 #: Name and value in a web address, with the name as first group.
 _IN_ADDRESS = rf"((?<=[?&]){_NAME}=)[^\s&#\"'`<>]+"
+#: A private key with its first and last line; the longest in use are well below this many characters.
+_KEY_BLOCK = r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----[\s\S]{0,100000}?-----END [A-Z0-9 ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----"
 #: A value and, as second group, the credential word and all else up to it. Without quotes a value ends at white space.
 _AFTER_WORD = (
     rf"({_NAME}(?:{_ASSIGNED}(?:{_OPENING}|(?=[^\s\"'`]))|(?:[ \t][ \t\w]{{0,24}})?(?<!\w){_OPENING}))"
-    r"(?:(?<=\")[^\"\n]+|(?<=')[^'\n]+|(?<=`)[^`\n]+|(?<![\"'`])\S*[^\s.,;)\]}\"'`])"
+    rf"(?:{_KEY_BLOCK}|" r"(?<=\")[^\"\n]+|(?<=')[^'\n]+|(?<=`)[^`\n]+|(?<![\"'`])\S*[^\s.,;)\]}\"'`])"
 )
 #: At least 20 characters of a token alphabet, one of them a digit, and padding.
 _LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
-CANDIDATE = f"{_IN_ADDRESS}|{_AFTER_WORD}|{_LONG}"
+CANDIDATE = f"{_IN_ADDRESS}|{_AFTER_WORD}|{_KEY_BLOCK}|{_LONG}"
 CONTEXT_CHARS = 40
 MASK = "[SECRET]"
 
@@ -67,6 +69,7 @@ PLACES = (
     ("token=", "&page=2", "translate(substr(base64(sha2(k, 256)), 1, 12 + k % 20), '0123456789', 'ghijKLMNOP')", 1),
     ('the password is "', '"', "concat(substr(translate(md5(k), '0123456', 'ghijklm'), 1, 5 + k % 6), k % 89)", 1),
     ('"password": "', '"', f"concat({_PLAIN_WORD}, ' ', reverse({_PLAIN_WORD}), ' ', {_PLAIN_WORD})", 1),
+    ("", "\n", "concat('-----BEGIN PRIVATE KEY-----\n', base64(sha2(k, 512)), '\n', base64(sha2(reverse(k), 512)), '\n-----END PRIVATE KEY-----')", 1),
     ("secret = '", "'", f"concat({_PLAIN_WORD}, if(k % 2 = 0, '', {_PLAIN_WORD}))", 1),
     ("password: ", " and", _PLAIN_WORD, 0),
     ("The secret: ", " of", _PLAIN_WORD, 0),
@@ -97,6 +100,7 @@ def features() -> dict[str, Column]:
         "punctuation": F.regexp_count("value", F.lit(r"[^\w\s+/=.-]")) / F.length("value"),
         "one_word": F.col("value").rlike("^[A-Za-z]?([a-z]+|[A-Z]+)$"),
         "spaces": F.regexp_count("value", F.lit(r"\s")),
+        "key_block": F.col("value").startswith("-----BEGIN "),
         "refers": F.col("value").rlike(r"^[$<{%\[]|[(\[]|^[A-Za-z_]+(\.[A-Za-z_]+)+$"),
         "in_path": F.col("value").contains("/") | F.col("before").rlike(r"[/\\.]$|://\S*$") | F.col("after").rlike(r"^([/\\]|\.[a-z])"),
         "assigned": F.col("before").rlike(r"[=:]>?\s*[\"'`]?$"),

@@ -412,6 +412,19 @@ def test_secrets_of_any_length_and_rows_without_ids(spark):
     assert sorted(masked, key=repr) == sorted(expected, key=repr)
 
 
+def test_private_keys_are_masked_whole(spark):
+    """Made-up keys on their own, in JSON with line breaks or escapes, and after a name; a certificate stays."""
+    rng = random.Random(4)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=64)) for _ in range(20)]
+    key = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"])
+    escaped = key.replace("\n", "\\n")
+    places = ["see {} there", '{{"private_key": "{}", "id": 1}}', "private_key: {}\nname: x"]
+    texts = [place.format(key) for place in places] + [places[1].format(escaped)] + ["-----BEGIN PRIVATE KEY----- and nothing more"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in secrets.masked(rows, secrets.train(secrets.starter_findings(spark))).orderBy("doc_id").collect()]
+    assert masked == [place.format(secrets.MASK) for place in places] + [places[1].format(secrets.MASK), texts[-1]]
+
+
 def test_benchmark_in_many_passes_with_missing_ids(spark, monkeypatch):
     """Items without an id beside others, and a benchmark that is searched in several passes."""
     items = [(i if i % 3 else None, prose(100 + i, 30)) for i in range(9)]
