@@ -140,6 +140,42 @@ def forecast_paths(
     return windows.withColumn("path", run(F.col("lo"), F.col("hi"), F.col("model_version"), *values))
 
 
+def fill_missing(
+    spark: SparkSession, stretches: DataFrame, params: dict[str, dict[str, np.ndarray]], length: int = 24
+) -> DataFrame:
+    """Add ``filled`` to rows with hourly ``values`` (NaN where missing), ``lo``, ``hi`` and ``model_version``.
+
+    Each missing value from place ``length`` on is forecast from the ``length`` values before
+    it, earlier fills included; ``filled`` holds these forecasts and NaN elsewhere. The stretches
+    of a batch advance together: first the first missing value of each, then the second.
+    """
+    shared = spark.sparkContext.broadcast(params)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def run(lo: pd.Series, hi: pd.Series, version: pd.Series, values: pd.Series) -> pd.Series:
+        if len(lo) == 0:
+            return pd.Series([], dtype=object)
+        sizes = np.array([len(v) for v in values])
+        flat = np.concatenate([np.asarray(v, dtype=np.float64) for v in values])
+        starts = np.cumsum(sizes) - sizes
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        holes = np.nonzero(np.isnan(flat) & (np.arange(len(flat)) - starts[owner] >= length))[0]
+        first = np.searchsorted(owner[holes], owner[holes])  # place of the first hole of the same stretch
+        turn = np.arange(len(holes)) - first
+        fills = np.full(len(flat), np.nan)
+        by_turn = holes[np.argsort(turn, kind="stable")]
+        for at in np.split(by_turn, np.cumsum(np.bincount(turn))[:-1]) if len(holes) else []:
+            before = flat[at[:, None] + np.arange(-length, 0)]
+            whole = ~np.isnan(before).any(axis=1)
+            at, before = at[whole], before[whole]
+            if len(at):
+                of = owner[at]
+                flat[at] = fills[at] = _run_networks(shared.value, lo.iloc[of], hi.iloc[of], version.iloc[of], before, 1)[:, 0]
+        return pd.Series(np.split(fills, starts[1:]))
+
+    return stretches.withColumn("filled", run("lo", "hi", "model_version", "values"))
+
+
 def score_windows(
     spark: SparkSession,
     windows: DataFrame,

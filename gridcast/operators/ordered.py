@@ -20,7 +20,7 @@ a halo of the window's length in time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_HOURS = 720
@@ -38,17 +38,13 @@ def with_positions(
     key: str = "series_id",
     order: str = "ts",
     bucket_hours: int | None = None,
-    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``position``: the 0-based rank of ``order`` within ``key``.
 
-    Rows are bucketed by time (``bucket_hours``) unless ``bucket`` gives
-    another expression that never decreases as ``order`` grows. Ties in
+    Rows are bucketed by time (``bucket_hours``). Ties in
     ``order`` get distinct, arbitrary positions.
     """
-    if bucket is None:
-        bucket_hours = bucket_hours or BUCKET_HOURS
-        bucket = F.floor(F.unix_seconds(order) / (bucket_hours * 3600))
+    bucket = F.floor(F.unix_seconds(order) / ((bucket_hours or BUCKET_HOURS) * 3600))
     staged = df.withColumn("_bucket", bucket)
     counts = staged.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.current import changed_at, is_present
 from gridcast.operators import ordered
+from gridcast.sources.store import broadcast_if_small
 
 LOCAL_ZONE = "Europe/Istanbul"
 HOUR_S = 3600
@@ -39,17 +40,20 @@ def series_extent(readings: DataFrame) -> DataFrame:
     )
 
 
-VALUE_BUCKETS = 1024
+#: Each series' values are cut into about so many ranges with equally many readings.
+VALUE_RANGES = 128
+#: Largest table of cuts (one row per series, about 1 KB each) that is broadcast.
+MAX_BROADCAST_CUTS = 100_000
 
 
 def describe_series(current: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max of present values.
 
     Quartiles are order statistics at ``p * (n - 1)`` with linear
-    interpolation. Ranks come from positions in value order, computed over
-    buckets of each series' value range (see
-    :func:`gridcast.operators.ordered.with_positions`), so no task collects a
-    whole series; only the six needed ranks per series are kept.
+    interpolation. Equal values are counted together first. The ranks of the
+    distinct values come from running counts within ranges cut at approximate
+    quantiles, so a spike of equal or close values doesn't put a series into one
+    task; which cuts are used has no effect on the result.
     """
     v = F.col("value")
     present = current.where(is_present(v)).select("series_id", "value")
@@ -60,27 +64,29 @@ def describe_series(current: DataFrame) -> DataFrame:
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
-    span = F.col("max") - F.col("min")
-    bucket = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.floor((v - F.col("min")) / span * VALUE_BUCKETS), F.lit(VALUE_BUCKETS - 1))
+    shares = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    cuts = present.groupBy("series_id").agg(F.percentile_approx(v, shares, 2000).alias("cuts"), F.count(v).alias("n"))
+    distinct = present.groupBy("series_id", "value").agg(F.count(F.lit(1)).alias("times"))
+    placed = distinct.join(broadcast_if_small(cuts, MAX_BROADCAST_CUTS), "series_id").select(
+        "series_id", "value", "times", "n", F.size(F.filter("cuts", lambda c: c < v)).alias("range")
     )
-    ranked = ordered.with_positions(
-        present.join(stats.select("series_id", "min", "max"), "series_id"), order="value", bucket=bucket
-    )
-    probs = (0.25, 0.5, 0.75)
-    at = {p: F.col("n").cast("double") - 1.0 for p in probs}
-    need = F.lit(False)
-    for p in probs:
-        r = at[p] * p
-        need = need | (F.col("position") == F.floor(r)) | (F.col("position") == F.ceil(r))
-    picked = ranked.select("series_id", "position", "value").join(stats.select("series_id", "n"), "series_id").where(need)
-    cols = []
-    for p, name in zip(probs, ("q25", "q50", "q75")):
-        r = at[p] * p
-        lo = F.max(F.when(F.col("position") == F.floor(r), v))
-        hi = F.max(F.when(F.col("position") == F.ceil(r), v))
-        cols.append((lo + (F.first(r) - F.floor(F.first(r))) * (hi - lo)).alias(name))
-    quartiles = picked.groupBy("series_id").agg(*cols)
+    before = Window.partitionBy("series_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("series_id", "range").agg(F.sum("times").alias("held"))
+    offsets = counts.select("series_id", "range", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"))
+    up_to = F.sum("times").over(Window.partitionBy("series_id", "range").orderBy("value"))
+    ranked = placed.withColumn("up_to", up_to).join(offsets, ["series_id", "range"]).withColumn("end", F.col("offset") + F.col("up_to"))
+
+    def holds(rank: Column) -> Column:
+        return (F.col("end") - F.col("times") <= rank) & (rank < F.col("end"))
+
+    last = F.col("n").cast("double") - 1.0
+    cols, need = [], F.lit(False)
+    for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+        rank = last * p
+        need = need | holds(F.floor(rank)) | holds(F.ceil(rank))
+        lo, hi = F.max(F.when(holds(F.floor(rank)), v)), F.max(F.when(holds(F.ceil(rank)), v))
+        cols.append((lo + F.max(rank - F.floor(rank)) * (hi - lo)).alias(name))
+    quartiles = ranked.where(need).groupBy("series_id").agg(*cols)
     return stats.join(quartiles, "series_id").select(
         "series_id", "n", "mean", "std", "min", "q25", "q50", "q75", "max"
     )

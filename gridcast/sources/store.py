@@ -29,6 +29,15 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, and marked for broadcast if it has at most ``most_rows`` rows."""
+    from gridcast.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    return F.broadcast(fixed) if fixed.count() <= most_rows else fixed
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, ts_col: str = "ts") -> None:
     """Replace the month partitions of ``path`` that ``df`` has rows for; others stay."""
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")

@@ -51,7 +51,7 @@ def write_files(root, name_lines):
 def test_json_history_classifies_lines(spark):
     root = tempfile.mkdtemp(prefix="gridcast-json-")
     write_files(root, {"history/north-1/consumption.jsonl": JSON_LINES})
-    good, bad, counts = files.ingest_json_history(files.whole_files(spark, root, root))
+    good, bad, counts = files.ingest_json_history(files.text_lines(spark, root, root))
     got = {r["line_no"]: (r["series_id"], r["ts"], r["value"]) for r in good.collect()}
     assert sorted(got) == [1, 2, 3, 10]
     assert got[1] == ("north-1", dt.datetime(2024, 5, 21, 12, 0), 1026.99)
@@ -62,16 +62,34 @@ def test_json_history_classifies_lines(spark):
     c = counts.first()
     assert c["file_name"] == "history/north-1/consumption.jsonl" and (c["n_good"], c["n_bad"]) == (4, 6)
     try:
-        files.ingest_json_history(files.whole_files(spark, root, root), strict=True)
+        files.ingest_json_history(files.text_lines(spark, root, root), strict=True)
         raise AssertionError("strict mode accepted a bad line")
     except ValueError:
         pass
 
 
+def test_line_numbers_of_files_read_in_pieces(spark):
+    """Long files are read by several tasks; numbers, blank lines and carriage returns stay as in the files."""
+    root = tempfile.mkdtemp(prefix="gridcast-lines-")
+    texts = {f"f{k}.txt": [f"{k} satır {i}" * (i % 4) + "\r" * (i % 5 == 0) for i in range(n)] for k, n in enumerate((1, 700, 3000))}
+    write_files(root, texts)
+    open(os.path.join(root, "empty.txt"), "w").close()
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        lines = files.text_lines(spark, root, root)
+        assert lines.rdd.getNumPartitions() > 10
+        found = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = [(name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_market_csv_locale_and_clock(spark):
     root = tempfile.mkdtemp(prefix="gridcast-csv-")
     write_files(root, {"exports/north-1_20250828.csv": CSV_LINES})
-    good, bad, _ = files.ingest_market_csv(files.whole_files(spark, root, root))
+    good, bad, _ = files.ingest_market_csv(files.text_lines(spark, root, root))
     got = {r["line_no"]: (r["series_id"], r["ts"], r["value"]) for r in good.collect()}
     assert got[2] == ("north-1", dt.datetime(2025, 8, 27, 21, 0), 43788.46)
     assert got[3][2] == 41234.5 and got[4][2] == 40000.0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import recurrent
 from gridcast.operators import models
-from gridcast.plans import forecasting, horizons, lifecycle, repair, retraining, tables
+from gridcast.plans import blending, forecasting, gaps, horizons, lifecycle, repair, retraining, tables
 from gridcast.session import new_work_dir
 from gridcast.sources import catalog
 from gridcast.sources.store import TableStore
@@ -197,3 +197,38 @@ def test_second_upsert_leaves_counts(spark, sf0001):
     for job in (tables.upsert_readings, tables.upsert_forecasts):
         store = new_work_dir(spark, "upsert-twice")
         assert content(job(spark, sf0001, store=store)) == content(job(spark, sf0001, store=store))
+
+
+@pytest.mark.parametrize("tables_in", ["sf0001", "odd"])
+def test_blend_equals_sql_and_reruns_change_nothing(spark, request, tables_in):
+    folder = request.getfixturevalue(tables_in)
+    ts = TableStore(spark, folder, new_work_dir(spark, "blend"))
+    assert_same(blending.blend_forecasts(spark, folder, store=ts.store), run_sql(folder, blending.BLEND_FORECASTS_SQL))
+    stored = repr(content(ts.read("forecasts")))
+    blending.blend_forecasts(spark, folder, store=ts.store)
+    assert repr(content(ts.read("forecasts"))) == stored
+
+
+def test_gap_fills_equal_a_scalar_loop(spark, small):
+    """Holes close to each other, a long one, one too early to fill, a missing value, and a series without any value."""
+    ts, params = small
+    nan = float("nan")
+    holes = {"c": {30, 31, 40, 90, 91, 92}, "d": {3, 50}, "e": set(range(40))}
+    series = {s: [nan if i in gone else 50.0 + i % 24 for i in range(40 if s == "e" else 120)] for s, gone in holes.items()}
+    rows = [(s, START + dt.timedelta(hours=i), v if i != 40 else None, START, START) for s, vs in series.items() for i, v in enumerate(vs) if v == v or i % 2 == 0]
+    spark.createDataFrame(rows, READING).withColumn("month", F.date_format("ts", "yyyy-MM")).write.mode("append").partitionBy("month").parquet(ts.path("readings"))
+    before = repr(content(ts.read("readings")))
+    found = {(r.series_id, int((r.ts - START).total_seconds() // 3600)): (r.fill, r.gap_hour) for r in gaps.fill_gaps(spark, ts.source, "tiny", store=ts.store).collect()}
+    expected = {}
+    for s, values in series.items():
+        known = [v for v in values if v == v]
+        last = max(i for i in range(len(values)) if values[i] == values[i] or i % 2 == 0)
+        run = 0
+        for i in range(last + 1):
+            run = run + 1 if values[i] != values[i] or (s == "d" and i == 40) else 0
+            if run:
+                window = values[i - 24 : i] if i >= 24 else [nan]
+                values[i] = network_step(params, window, min(known), max(known)) if all(v == v for v in window) else nan
+                expected[s, i] = (None if values[i] != values[i] else pytest.approx(values[i], rel=1e-9), run)
+    assert found == expected
+    assert repr(content(ts.read("readings"))) == before
