@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import recurrent
 from gridcast.operators import models
-from gridcast.plans import blending, forecasting, gaps, horizons, lifecycle, repair, retraining, tables
+from gridcast.plans import blending, forecasting, gaps, horizons, lifecycle, profiles, repair, retraining, tables
 from gridcast.session import new_work_dir
 from gridcast.sources import catalog
 from gridcast.sources.store import TableStore
@@ -232,3 +232,33 @@ def test_gap_fills_equal_a_scalar_loop(spark, small):
                 expected[s, i] = (None if values[i] != values[i] else pytest.approx(values[i], rel=1e-9), run)
     assert found == expected
     assert repr(content(ts.read("readings"))) == before
+
+
+def test_load_profiles_lie_nearest_to_their_days(spark, odd):
+    ts = TableStore(spark, odd, new_work_dir(spark, "profiles"))
+    found = profiles.load_profiles(spark, odd, store=ts.store).toPandas()
+    shapes = profiles.day_shapes(profiles.current_readings(ts.read("readings"))).toPandas()
+    days = found.merge(shapes, on=["series_id", "day"], validate="one_to_one")
+    assert len(days) == len(found) == len(shapes)
+    x, own = np.vstack(days["shape"]), days["profile"].to_numpy()
+    assert np.allclose((x**2).mean(axis=1), 1)
+    centres = np.array([x[own == p].mean(axis=0) for p in range(1, 7)])
+    apart = np.sqrt(((x[:, None] - centres) ** 2).sum(axis=2))
+    assert np.allclose(apart[np.arange(len(x)), own - 1], days["distance"])
+    assert (apart.argmin(axis=1) == own - 1).mean() >= 0.99
+    sizes = np.bincount(own)[1:]
+    assert len(sizes) == 6 and sizes.min() > 0 and list(sizes) == sorted(sizes, reverse=True)
+    stored = {r.profile: (r.n_days, r.centre) for r in ts.read("load_profiles").collect()}
+    assert all(stored[p + 1][0] == sizes[p] and np.allclose(stored[p + 1][1], centres[p]) for p in range(6))
+
+
+def test_equal_shapes_share_a_load_profile(spark, sf0001):
+    """Two shapes in several sizes, a day of zeros, one with a missing hour, and more profiles asked for than shapes."""
+    ts = TableStore(spark, sf0001, new_work_dir(spark, "few-shapes"))
+    day0 = dt.datetime(2024, 12, 1, 21)  # midnight in Istanbul
+    days = [[3.0 * (d + 1) * (1 + h % (2 + d % 2)) for h in range(24)] for d in range(6)] + [[0.0] * 24, [1.0] * 23]
+    rows = [("s", day0 + dt.timedelta(days=d, hours=h), v, START, START) for d, vs in enumerate(days) for h, v in enumerate(vs)]
+    spark.createDataFrame(rows, READING).withColumn("month", F.date_format("ts", "yyyy-MM")).write.partitionBy("month").parquet(ts.path("readings"))
+    found = {r.day.day - 2: (r.profile, r.distance) for r in profiles.load_profiles(spark, sf0001, store=ts.store).collect()}
+    assert sorted(found) == list(range(6)) and {found[d][0] for d in (0, 2, 4)} | {found[d][0] for d in (1, 3, 5)} == {1, 2}
+    assert len({found[d][0] for d in (0, 2, 4)}) == 1 and max(d for _, d in found.values()) < 1e-9
