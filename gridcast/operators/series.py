@@ -41,8 +41,8 @@ def series_extent(readings: DataFrame) -> DataFrame:
 
 
 #: Each series' values are cut into about so many ranges with equally many readings.
-VALUE_RANGES = 128
-#: Largest table of cuts (one row per series, about 1 KB each) that is broadcast.
+VALUE_RANGES = 32
+#: Largest table of cuts (one row per series, about 250 bytes each) that is broadcast.
 MAX_BROADCAST_CUTS = 100_000
 
 
