@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 
@@ -99,3 +100,36 @@ def test_inference_path_equals_forward():
     p = recurrent.init_params(7, seed=11)
     z = np.random.default_rng(2).normal(size=(50, 24))
     assert np.allclose(recurrent.predict(p, z), recurrent.forward(p, z), rtol=1e-12, atol=1e-14)
+
+
+def test_training_stays_in_single_precision():
+    p = {k: v.astype(np.float32) for k, v in recurrent.init_params(5, seed=8).items()}
+    rng = np.random.default_rng(3)
+    z, y = rng.random((70, 24)), rng.random(70)
+    double = recurrent.forward({k: v.astype(np.float64) for k, v in p.items()}, z)
+    single = recurrent.forward(p, z)
+    assert single.dtype == np.float32 and np.allclose(single, double, rtol=1e-4, atol=1e-6)
+    trained, opt, loss = recurrent.train_minibatches({k: v.copy() for k, v in p.items()}, z, y, 1e-3, 5)
+    assert {a.dtype for d in (trained, opt.m, opt.v) for a in d.values()} == {np.dtype(np.float32)}
+    assert np.mean((recurrent.predict(trained, z) - y) ** 2) < np.mean((single - y) ** 2) and np.isfinite(loss)
+
+
+def test_gradients_do_not_depend_on_reused_memory():
+    p = recurrent.init_params(4, seed=2)
+    rng = np.random.default_rng(4)
+    room = recurrent.Room()
+    for _ in range(2):
+        z, g, masks = rng.random((6, 24)), rng.random(6), recurrent.dropout_masks(rng, 6, 4, 0.2)
+        fresh = recurrent.backward(p, recurrent.forward(p, z, keep=True, masks=masks)[1], g, masks)
+        again = recurrent.backward(p, recurrent.forward(p, z, keep=True, masks=masks, room=room)[1], g, masks)
+        assert all(np.array_equal(fresh[k], again[k]) for k in recurrent.TENSOR_NAMES)
+
+
+def test_scoring_holds_the_gates_of_one_block_only():
+    p = recurrent.init_params(20, seed=6)
+    z = np.random.default_rng(5).random((20_000, 24))
+    tracemalloc.start()
+    recurrent.predict(p, z)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * len(z) * 20 * 8
