@@ -147,6 +147,16 @@ def forecast_handler(store: EpochStore, scalers: DataFrame, params, model_versio
     return handle
 
 
+def one_hour_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Current one-hour forecasts, kept by the executors and laid out by series and hour.
+
+    Every micro-batch is joined to them by series and hour; kept like this, they are
+    shuffled once for the whole run.
+    """
+    parts = int(forecasts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return current_forecasts(forecasts.where(F.col("horizon") == 1).repartition(parts, "series_id", "ts")).persist()
+
+
 def score_handler(store: EpochStore, forecasts_h1: DataFrame):
     """Handler that keeps the current readings and rescores every touched key, all versions.
 
@@ -259,8 +269,11 @@ def stream_score(
 ) -> DataFrame:
     """Score one-hour forecasts as actuals arrive (late and corrected ones too); returns the point scores."""
     st = EpochStore(spark, store, store)
-    f = current_forecasts(forecasts).where(F.col("horizon") == 1)
-    run_available(deliveries(spark, source, files_per_batch), score_handler(st, f), checkpoint)
+    f = one_hour_forecasts(forecasts)
+    try:
+        run_available(deliveries(spark, source, files_per_batch), score_handler(st, f), checkpoint)
+    finally:
+        f.unpersist()
     return st.read("point_scores").where("n_points > 0").select(
         "series_id", "evaluation_ts", "model_version", "mae", "rmse", "ape", "n_points"
     )

@@ -71,3 +71,23 @@ def test_a_month_left_without_actuals_loses_its_scores(spark):
         count = 0 if value is None else 1
         assert store.read("point_scores").where("n_points > 0").count() == count
         assert store.read("rolling_errors").where("n_in_window > 0").count() == count
+
+
+def test_streams_keep_the_current_one_hour_forecasts(spark):
+    from gridcast.streaming.jobs import one_hour_forecasts
+
+    rows = [
+        ("a", "2024-01-01 00:00:00", "v1", 1, 5.0, "2024-01-01 00:00:00"),
+        ("a", "2024-01-01 00:00:00", "v1", 1, 4.0, "2024-01-02 00:00:00"),
+        ("a", "2024-01-01 00:00:00", "v1", 3, 9.0, "2024-01-03 00:00:00"),
+        ("b", "2024-01-01 00:00:00", "v2", 1, 7.0, None),
+    ]
+    writes = spark.createDataFrame(rows, "series_id string, ts string, model_version string, horizon int, yhat double, generated_at string").selectExpr(
+        "series_id", "cast(ts AS timestamp) AS ts", "model_version", "horizon", "yhat", "cast(NULL AS decimal(3,2)) AS confidence", "cast(generated_at AS timestamp_ntz) AS generated_at"
+    )
+    kept = one_hour_forecasts(writes)
+    try:
+        assert kept.is_cached
+        assert sorted((r.series_id, r.model_version, r.horizon, r.yhat) for r in kept.collect()) == [("a", "v1", 1, 4.0), ("b", "v2", 1, 7.0)]
+    finally:
+        kept.unpersist()
