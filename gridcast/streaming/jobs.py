@@ -284,8 +284,11 @@ def stream_rolling_errors(
 ) -> DataFrame:
     """Keep trailing 24-hour MAE and MAPE per series and version current as actuals arrive."""
     st = EpochStore(spark, store, store)
-    f = current_forecasts(forecasts).where(F.col("horizon") == 1)
-    run_available(deliveries(spark, source, files_per_batch), rolling_handler(st, f), checkpoint)
+    f = one_hour_forecasts(forecasts)
+    try:
+        run_available(deliveries(spark, source, files_per_batch), rolling_handler(st, f), checkpoint)
+    finally:
+        f.unpersist()
     return st.read("rolling_errors").where("n_in_window > 0").select(
         "series_id", "model_version", "ts", "n_in_window", "rolling_mae", "rolling_mape_pct"
     )
