@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -203,6 +204,34 @@ def score_windows(
     return windows.withColumn("yhat", run(F.col("lo"), F.col("hi"), F.col("model_version"), *steps))
 
 
+def score_chunks(
+    spark: SparkSession, chunks: DataFrame, params: dict[str, dict[str, np.ndarray]], length: int = 24
+) -> DataFrame:
+    """Forecasts for the own rows of ``chunks`` that have a complete window before them.
+
+    ``chunks`` are readings from :func:`gridcast.operators.ordered.with_chunks` with a halo of
+    ``length`` rows, joined to ``lo``, ``hi`` and ``model_version``. The windows are cut out of each
+    chunk in its task, so a reading is moved once and not with each window that holds it.
+    Returns ``series_id, ts, value, model_version, yhat``.
+    """
+    shared = spark.sparkContext.broadcast(params)
+
+    def run(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.take(np.argsort(chunk["position"].to_numpy()))
+        values, own = chunk["value"].to_numpy(), chunk["own"].to_numpy()
+        at = length + np.nonzero(own[length:])[0]
+        before = values[at[:, None] + np.arange(-length, 0)]
+        whole = ~np.isnan(before).any(axis=1)
+        made = chunk.take(at[whole])
+        of = (made[c].to_pandas() for c in ("lo", "hi", "model_version"))
+        yhat = _run_networks(shared.value, *of, before[whole], 1)[:, 0]
+        return made.select(["series_id", "ts", "value", "model_version"]).append_column("yhat", pa.array(yhat, pa.float64(), from_pandas=True))
+
+    columns = ["series_id", "part", "model_version", "ts", "value", "position", "own", "lo", "hi"]
+    schema = "series_id string, ts timestamp, value double, model_version string, yhat double"
+    return chunks.select(*columns).groupBy("series_id", "part", "model_version").applyInArrow(run, schema)
+
+
 def parse_hyperparameters(col: str = "hyperparameters") -> list:
     h = F.col(col)
     return [

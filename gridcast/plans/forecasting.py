@@ -1,9 +1,9 @@
 """Forecasting jobs: apply stored recurrent networks to lag windows.
 
-Windows are built by one window operator per series; each window row is
-joined to its series' scaler for every version in use (a bounded list from
-the weights table) and scored in Arrow batches by a pandas UDF with the
-weights broadcast once. Jobs that store forecasts merge them into the
+Rows are joined to their series' scaler for every version in use (a bounded
+list from the weights table) and scored with the weights broadcast once. Jobs
+over all history cut each series into chunks and build the windows in the
+tasks; the others pass single windows in Arrow batches to a pandas UDF. Jobs that store forecasts merge them into the
 forecasts table by key and score them into metrics.
 """
 
@@ -37,13 +37,36 @@ def _scored(spark, cur, scalers, rows: DataFrame, params, unscale: bool = True)
     return models.score_windows(spark, joined, params, unscale)
 
 
+def history_forecasts(
+    spark: SparkSession,
+    cur: DataFrame,
+    scalers: DataFrame,
+    params,
+    length: int = SEQ_LEN,
+    only: DataFrame | None = None,
+    but: DataFrame | None = None,
+) -> DataFrame:
+    """Forecast every current row that has a complete window: ``(series_id, ts, value, model_version, yhat)``.
+
+    Targets can be narrowed to those in ``only``, or to those not in ``but``
+    (distinct ``series_id, ts``); windows still reach over all rows.
+    """
+    rows, own = cur.select("series_id", "ts", "value"), F.col("own")
+    listed = only if but is None else but
+    if listed is not None:
+        rows = rows.join(listed.select("series_id", "ts", F.lit(True).alias("listed")), ["series_id", "ts"], "left")
+        own = own & (F.col("listed").isNotNull() if but is None else F.col("listed").isNull())
+    chunks = ordered.with_chunks(ordered.with_positions(rows), length).withColumn("own", own)
+    sc = scaling.scalers_for_versions(cur, scalers, sorted(params))
+    return models.score_chunks(spark, scaling.join_scalers(chunks, sc), params, length)
+
+
 def lstm_score(spark: SparkSession, folder: str, length: int = SEQ_LEN) -> DataFrame:
     """Every stored network applied to every complete window of every series (next-row forecast)."""
     pin_utc(spark)
     cur = current_readings(read_table(spark, folder, "readings"))
     params = _params(spark, folder)
-    w = windows.with_windows(cur, length).where((F.col("position") >= length) & F.col("complete"))
-    scored = _scored(spark, cur, read_table(spark, folder, "scalers"), w.select("series_id", "ts", "features"), params)
+    scored = history_forecasts(spark, cur, read_table(spark, folder, "scalers"), params, length)
     return scored.select("series_id", "ts", "model_version", "yhat")
 
 
