@@ -151,12 +151,9 @@ def backfill_rows(
     pin_utc(spark)
     read = read or reader(spark, folder)
     cur = current_readings(read("readings"))
-    w = windows.with_windows(cur, length).where((F.col("position") >= length) & F.col("complete"))
-    w = w.select("series_id", "ts", "features")
-    if only_missing:
-        w = w.join(stored_targets(read("forecasts"), model_version), ["series_id", "ts"], "left_anti")
     params = _params(spark, folder, [model_version], read)
-    scored = _scored(spark, cur, read("scalers"), w, params)
+    done = stored_targets(read("forecasts"), model_version) if only_missing else None
+    scored = history_forecasts(spark, cur, read("scalers"), params, length, but=done)
     return merges.forecast_rows(scored.select("series_id", "ts", "yhat"), model_version, as_of)
 
 
