@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.current import current_forecasts, current_readings
-from gridcast.operators import merges, models, scaling, windows
-from gridcast.plans.forecasting import newest_window_forecasts, stored_targets
+from gridcast.operators import merges, models, scaling
+from gridcast.plans.forecasting import history_forecasts, newest_window_forecasts, stored_targets
 from gridcast.plans.tables import AS_OF, open_store
 from gridcast.sources.store import stage
 
@@ -43,12 +43,8 @@ def forecast_cycle(
     scalers = ts.read("scalers")
     params = models.stored_params(ts.read("weights"), [model_version])
 
-    w = windows.with_windows(cur).where((F.col("position") >= windows.SEQ_LEN) & F.col("complete"))
-    w = w.select("series_id", "ts", "features")
-    if only_missing:
-        w = w.join(stored_targets(ts.read("forecasts"), model_version), ["series_id", "ts"], "left_anti")
-    sc = scaling.scalers_for_versions(cur, scalers, [model_version])
-    scored = models.score_windows(spark, scaling.join_scalers(w, sc), params)
+    done = stored_targets(ts.read("forecasts"), model_version) if only_missing else None
+    scored = history_forecasts(spark, cur, scalers, params, but=done)
     backfill = stage(merges.forecast_rows(scored.select("series_id", "ts", "yhat"), model_version, as_of), ts.staging("backfill"))
     ts.merge("forecasts", backfill, merges.replace_forecasts)
     counts.append(("backfill_forecasts", backfill.count()))
