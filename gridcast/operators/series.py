@@ -114,6 +114,16 @@ def latest_readings(current: DataFrame, length: int = 24) -> DataFrame:
     )
 
 
+def newest_hours(deliveries: DataFrame, length: int = 24) -> DataFrame:
+    """All deliveries for the newest ``length`` distinct hours of each series.
+
+    Like :func:`latest_readings`, but before repeats and corrections are merged:
+    only these deliveries move, not those of older hours.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("series_id").orderBy(F.col("ts").desc()))
+    return deliveries.where(F.col("ts").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= length).drop("rank")
+
+
 def head_tail(current: DataFrame, head: int = 5, tail: int = 24) -> DataFrame:
     """The first ``head`` and last ``tail`` rows per series, each marked; a row in both appears twice."""
     series = Window.partitionBy("series_id")

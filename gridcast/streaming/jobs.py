@@ -119,8 +119,7 @@ def forecast_handler(store: EpochStore, scalers: DataFrame, params, model_versio
             if store.has("newest"):
                 old = store.read("newest").join(touched, "series_id", "left_semi")
                 rows = old.select(*rows.columns).unionByName(rows)
-            top = series.latest_readings(current_readings(rows), length).select("series_id", "ts")
-            fresh = current_readings(rows).join(top, ["series_id", "ts"]).select(
+            fresh = current_readings(series.newest_hours(rows, length)).select(
                 "series_id", "ts", "value", F.col("updated_at").alias("created_at"), "updated_at"
             )
             if store.has("newest"):
@@ -132,7 +131,7 @@ def forecast_handler(store: EpochStore, scalers: DataFrame, params, model_versio
         def compute():
             window_rows = current_readings(store.read("newest").join(touched, "series_id", "left_semi"))
             unscaled = touched.join(stored.select("series_id"), "series_id", "left_anti")
-            history = current_readings(actuals_of(store).join(unscaled, "series_id", "left_semi"))
+            history = actuals_of(store).join(unscaled, "series_id", "left_semi")  # one row per hour already
             fitted = scaling.fit_scaler(history).select("series_id", "lo", "hi")
             sc = stored.join(touched, "series_id", "left_semi").unionByName(fitted)
             sc = sc.select("series_id", F.lit(model_version).alias("model_version"), "lo", "hi")

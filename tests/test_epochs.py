@@ -91,3 +91,14 @@ def test_streams_keep_the_current_one_hour_forecasts(spark):
         assert sorted((r.series_id, r.model_version, r.horizon, r.yhat) for r in kept.collect()) == [("a", "v1", 1, 4.0), ("b", "v2", 1, 7.0)]
     finally:
         kept.unpersist()
+
+
+def test_newest_hours_keep_all_their_deliveries(spark):
+    from gridcast.operators import series
+    from tests.test_plans import plan_of
+
+    rows = [("a", T0 + dt.timedelta(hours=k), float(k), T0, T0 + dt.timedelta(hours=k + late)) for k in range(40) for late in (1, 2)] + [("b", T0, 7.0, T0, T0)]
+    recent = series.newest_hours(spark.createDataFrame(rows, jobs.READINGS_SCHEMA), 24)
+    assert "WindowGroupLimit" in plan_of(recent)  # older hours are dropped before the shuffle
+    found = sorted((r.series_id, r.value) for r in recent.collect())
+    assert found == sorted([("a", float(k)) for k in range(16, 40)] * 2 + [("b", 7.0)])
