@@ -77,7 +77,10 @@ def day_ahead_backtest(spark: SparkSession, folder: str, model_version: str = "v
     days = stage(days, open_store(spark, folder, None, "day_ahead").staging("days"))
     hours = [F.col("actual")[F.lit(h)] for h in range(DAY)]
     before = days.where(F.size("actual") == DAY).select("series_id", F.date_add("day", 1).alias("day"), F.array(*hours).alias("features"))
-    paths = _with_paths(spark, before.join(days, ["series_id", "day"]), current, read, model_version, DAY)
+    # Days are few bytes but much work: an explicit partition count keeps them spread over all cores.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    planned = before.join(days, ["series_id", "day"]).repartition(parts, "series_id", "day")
+    paths = _with_paths(spark, planned, current, read, model_version, DAY)
     known = F.map_entries("actual")
 
     def mean_error(forecast: str) -> Column:

@@ -9,7 +9,7 @@ import pytest
 
 from gridcast.functions import recurrent
 from gridcast.operators import ordered
-from gridcast.plans import forecasting
+from gridcast.plans import forecasting, horizons
 from tests.test_plans import plan_of
 
 T0 = dt.datetime(2024, 5, 1)
@@ -53,3 +53,9 @@ def test_history_is_not_copied_into_windows_before_scoring(spark, sf0001):
     """Each reading goes to the tasks once per network, not once per window that holds it."""
     plan = plan_of(forecasting.lstm_score(spark, sf0001))
     assert "FlatMapGroupsInArrow" in plan and "lag(" not in plan
+
+
+def test_day_ahead_plans_are_spread_over_all_cores(spark, sf0001):
+    """The few bytes of the days must not draw all forecasts into one or two tasks."""
+    plans = horizons.day_ahead_backtest(spark, sf0001)
+    assert plans.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
